@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchpay.functions.text import is_numeric, numeric_value, strip
@@ -47,37 +47,61 @@ def hours_between(later: Column, earlier: Column) -> Column:
     return seconds_between(later, earlier) / 3600.0
 
 
-def _iso_part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, group)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
-
-
-def parse_event_time(col: Column) -> Column:
-    """Epoch seconds of purchase event-time text.
+def with_event_epoch(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out``: epoch seconds parsed from the event-time text in ``src``.
 
     Numeric text is epoch seconds truncated toward zero. Other text must match
     ``ISO_PATTERN`` after trimming; no offset means UTC and any fraction is dropped.
     Invalid dates, non-finite or out-of-range numbers and a result of 0 give NULL.
+
+    The parse runs as staged projections (trimmed text, then the matched parts, then the
+    arithmetic) so that each sub-expression is evaluated once per row.
     """
-    s = strip(col)
-    matched = F.coalesce(s.rlike(ISO_PATTERN), F.lit(False))
-    y, mo, d = (_iso_part(s, i).cast("int") for i in (1, 2, 3))
-    hh, mi, ss = (_int_or_zero(_iso_part(s, i)) for i in (4, 5, 6))
-    off = _iso_part(s, 7)
+    raw = F.col(src)
+    d = df.withColumn("__t_s", strip(raw)).withColumn(
+        "__t_num", F.when(is_numeric(raw), numeric_value(raw).try_cast("bigint"))
+    ).withColumn("__t_isnum", is_numeric(raw))
+    s = F.col("__t_s")
+    parts = F.when(
+        s.rlike(ISO_PATTERN),
+        F.array(*[F.regexp_extract(s, ISO_PATTERN, i) for i in range(1, 8)]),
+    )
+    d = d.withColumn("__t_p", parts)
+    p = F.col("__t_p")
+
+    def num(i):
+        return F.when(p[i] == "", F.lit(0)).otherwise(p[i].cast("int"))
+
+    d = d.select(
+        "*",
+        p[0].cast("int").alias("__t_y"),
+        p[1].cast("int").alias("__t_mo"),
+        p[2].cast("int").alias("__t_d"),
+        num(3).alias("__t_hh"),
+        num(4).alias("__t_mi"),
+        num(5).alias("__t_ss"),
+        p[6].alias("__t_off"),
+    )
+    off = F.col("__t_off")
     off_h = F.substring(off, 2, 2).cast("int")
     off_m = F.substring(off, 5, 2).cast("int")
-    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     utc = (off == "") | (off == "Z")
-    off_seconds = F.when(utc, F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
-    off_ok = utc | ((off_h <= 23) & (off_m <= 59))
-    wall = F.try_make_timestamp_ntz(y, mo, d, hh, mi, ss.cast("decimal(16,6)"))
-    valid = matched & (hh <= 23) & (mi <= 59) & (ss <= 59) & off_ok & wall.isNotNull()
+    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hh, mi, ss = F.col("__t_hh"), F.col("__t_mi"), F.col("__t_ss")
+    wall = F.try_make_timestamp_ntz(
+        F.col("__t_y"), F.col("__t_mo"), F.col("__t_d"), hh, mi, ss.cast("decimal(16,6)")
+    )
+    valid = (
+        p.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59)
+        & (utc | ((off_h <= 23) & (off_m <= 59)))
+        & wall.isNotNull()
+    )
+    offset_seconds = F.when(utc, F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
     iso = (
         F.unix_date(F.to_date(wall)).cast("bigint") * 86400
-        + hh * 3600 + mi * 60 + ss - off_seconds
+        + hh * 3600 + mi * 60 + ss - offset_seconds
     )
-    parsed = F.when(is_numeric(col), numeric_value(col).try_cast("bigint")).when(valid, iso)
-    return F.when(parsed != 0, parsed)
+    d = d.withColumn("__t_iso", F.when(valid, iso))
+    parsed = F.when(F.col("__t_isnum"), F.col("__t_num")).otherwise(F.col("__t_iso"))
+    d = d.withColumn(out, F.when(parsed != 0, parsed))
+    return d.drop(*[c for c in d.columns if c.startswith("__t_")])
