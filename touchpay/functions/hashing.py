@@ -36,7 +36,7 @@ def order_key(user_id: Column, order_id: Column) -> Column:
     return F.md5(F.concat(user_id.cast("string"), order_id.cast("string")))
 
 
-def test_event_code(destination: str) -> Column:
+def event_test_code(destination: str) -> Column:
     """``TEST_`` and the zero-padded lower-case hex CRC-32 of the destination id."""
     crc = F.lpad(F.lower(F.hex(F.crc32(F.lit(destination)))), 8, "0")
     return F.concat(F.lit("TEST_"), crc)

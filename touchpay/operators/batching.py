@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchpay.functions.hashing import test_event_code
+from touchpay.functions.hashing import event_test_code
 
 # Width of the line_no ranges numbered independently; bounds one task's share of the rank.
 RANK_RANGE = 1 << 20
@@ -88,7 +88,7 @@ def web_request_bodies(batches: DataFrame, destination: str, test: bool = True)
 
     The access token is added by the transport and never appears in a column.
     """
-    code = test_event_code(destination) if test else F.lit(None).cast("string")
+    code = event_test_code(destination) if test else F.lit(None).cast("string")
     out = batches.withColumn("test_event_code", code)
     return out.withColumn("body", F.to_json(F.struct("data", "test_event_code")))
 
