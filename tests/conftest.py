@@ -28,6 +28,7 @@ def spark():
         .appName("touchpay-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .config("spark.sql.warehouse.dir", scratch + "/warehouse")

@@ -342,6 +342,47 @@ def attribute_by_interval(payments: DataFrame, intervals: DataFrame) -> DataFram
     return payments.join(iv, cond, "inner").drop("__u", "valid_to")
 
 
+def attribute_last_touch(payments: DataFrame, touches: DataFrame, unit: str = DEFAULT_BUCKET) -> DataFrame:
+    """Each payment with the latest identified touch at or before it (runs not collapsed).
+
+    Adds ``root_session_id``, ``ad_attribution_id`` and ``touch_at``; repeated session
+    rows add nothing.
+    """
+    t = touches.select("user_id", "created_at_pt", "root_session_id", "ad_attribution_id")
+    matched = asof_last(
+        payments, t, key="user_id", left_ts="payment_date",
+        right_order=["created_at_pt", "root_session_id"],
+        payload=["root_session_id", "ad_attribution_id", "created_at_pt"],
+        out="__touch", unit=unit,
+    )
+    return matched.select(
+        *payments.columns,
+        F.col("__touch.root_session_id").alias("root_session_id"),
+        F.col("__touch.ad_attribution_id").alias("ad_attribution_id"),
+        F.col("__touch.created_at_pt").alias("touch_at"),
+    )
+
+
+def attribute_first_touch(payments: DataFrame, touches: DataFrame) -> DataFrame:
+    """Each payment with its user's earliest identified touch, when that is not later than
+    the payment. One aggregate row per user, then an equi-join on user."""
+    first = touches.groupBy("user_id").agg(
+        F.min_by(
+            F.struct("root_session_id", "ad_attribution_id", "created_at_pt"),
+            F.struct("created_at_pt", "root_session_id"),
+        ).alias("__first")
+    )
+    joined = payments.join(first, "user_id", "inner").filter(
+        F.col("__first.created_at_pt") <= F.col("payment_date")
+    )
+    return joined.select(
+        *payments.columns,
+        F.col("__first.root_session_id").alias("root_session_id"),
+        F.col("__first.ad_attribution_id").alias("ad_attribution_id"),
+        F.col("__first.created_at_pt").alias("touch_at"),
+    )
+
+
 # ---------------------------------------------------------------- items and contacts
 
 ITEM_TYPE = (
