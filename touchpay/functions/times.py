@@ -64,7 +64,7 @@ def with_event_epoch(df: DataFrame, src: str, out: str) -> DataFrame:
     s = F.col("__t_s")
     parts = F.when(
         s.rlike(ISO_PATTERN),
-        F.array(*[F.regexp_extract(s, ISO_PATTERN, i) for i in range(1, 8)]),
+        F.split(F.regexp_replace(s, ISO_PATTERN, "$1|$2|$3|$4|$5|$6|$7"), "[|]", -1),
     )
     d = d.withColumn("__t_p", parts)
     p = F.col("__t_p")

@@ -22,14 +22,22 @@ RANK_RANGE = 1 << 20
 
 def rank_in_order(
     df: DataFrame,
-    order: str,
+    order,
     by: Sequence[str] = (),
     out: str = "rank",
     width: int = RANK_RANGE,
+    bucket=None,
 ) -> DataFrame:
-    """1-based position of each row by the integral column ``order`` within ``by`` groups."""
+    """1-based position of each row in ``order`` (a column name or list) within ``by``.
+
+    Rows are numbered inside ranges given by ``bucket``, a column that never decreases
+    along ``order`` (by default ``floor(order / width)`` of an integral first column);
+    each range's offset is a running sum over per-range counts.
+    """
     by = list(by)
-    d = df.withColumn("__range", F.floor(F.col(order) / F.lit(width)))
+    order = [order] if isinstance(order, str) else list(order)
+    rng = bucket if bucket is not None else F.floor(F.col(order[0]) / F.lit(width))
+    d = df.withColumn("__range", rng)
     counts = d.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.partitionBy(*by).orderBy("__range").rowsBetween(
         Window.unboundedPreceding, -1
@@ -37,7 +45,7 @@ def rank_in_order(
     offsets = counts.select(
         *by, "__range", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
     )
-    within = Window.partitionBy(*by, "__range").orderBy(order)
+    within = Window.partitionBy(*by, "__range").orderBy(*order)
     numbered = d.withColumn("__rn", F.row_number().over(within))
     joined = numbered.join(offsets, [*by, "__range"], "inner")
     return joined.withColumn(out, (F.col("__offset") + F.col("__rn")).cast("bigint")).drop(

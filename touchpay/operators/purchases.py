@@ -145,9 +145,20 @@ def skip_reason(mode: str, as_of_epoch: int, strict: bool = True) -> Column:
     return reason
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Optimizer fence: the columns of ``df`` become the output of a one-row generator.
+
+    A later filter on a derived column (``web_reason IS NULL``) would otherwise be pushed
+    below the projections with every derived column inlined into it, evaluating the
+    regular expressions of the cleansing several times per row and overflowing the
+    generated code. Behind the fence each derived value is computed exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def classify_purchases(rows: DataFrame, as_of_epoch: int, strict: bool = True) -> DataFrame:
     """Resolved and cleaned purchase rows with ``web_reason`` and ``offline_reason``."""
-    cleaned = cleaned_fields(resolve_aliases(rows))
+    cleaned = evaluate_once(cleaned_fields(resolve_aliases(rows)))
     return cleaned.withColumn("web_reason", skip_reason("web7d", as_of_epoch, strict)).withColumn(
         "offline_reason", skip_reason("offline62d", as_of_epoch)
     )
