@@ -47,6 +47,13 @@ def hours_between(later: Column, earlier: Column) -> Column:
     return seconds_between(later, earlier) / 3600.0
 
 
+def hour_start(col: Column) -> Column:
+    """A ``timestamp_ntz`` truncated to the hour, without passing through a time zone."""
+    return F.make_timestamp_ntz(
+        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0)
+    )
+
+
 def with_event_epoch(df: DataFrame, src: str, out: str) -> DataFrame:
     """Add ``out``: epoch seconds parsed from the event-time text in ``src``.
 

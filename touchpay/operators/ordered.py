@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket width for the per-key scans: a date_trunc unit. Hours keep one key's bucket small
+# Bucket width for the per-key scans: "day", "hour" or "minute". Hours keep one key's bucket small
 # while the per-key summary stays at most 24 rows per active day.
 DEFAULT_BUCKET = "hour"
 
@@ -27,7 +27,20 @@ _B = "__bucket"
 
 
 def _bucket(ts: Column, unit: str) -> Column:
-    return F.date_trunc(unit, ts)
+    """Integer bucket number of a wall-clock time: days, hours or minutes since 1970.
+
+    Computed from the date and clock fields, so it never decreases along the time order
+    whatever the session time zone.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    if unit == "day":
+        return day
+    hour = day * 24 + F.hour(ts)
+    if unit == "hour":
+        return hour
+    if unit == "minute":
+        return hour * 60 + F.minute(ts)
+    raise ValueError(f"unknown bucket unit {unit!r}")
 
 
 def previous_in_order(
