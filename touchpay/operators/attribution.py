@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchpay.functions.campaign import CAMPAIGN_FIELDS, KEY_FIELDS, with_campaign_fields
@@ -275,16 +275,24 @@ def latest_logs(interaction_logs: DataFrame, ids: DataFrame | None = None) -> Da
     return picked.select("id", *[F.col("__row")[c].alias(c) for c in cols])
 
 
-def attach_log_fields(touches: DataFrame, interaction_logs: DataFrame) -> DataFrame:
-    """Add ip, server, url and the campaign tags of each touch's landing log."""
-    ids = touches.select(F.col("root_session_id").alias("id"))
-    logs = latest_logs(
-        interaction_logs.select("id", *LOG_FIELDS, "query_parameters", "synced_at"), ids
-    ).drop("synced_at")
-    logs = with_campaign_fields(logs).drop("query_parameters")
-    return touches.join(
-        logs.withColumnRenamed("id", "root_session_id"), "root_session_id", "left"
+def attach_log_fields(
+    touches: DataFrame, interaction_logs: DataFrame, identity: Sequence[str]
+) -> DataFrame:
+    """Add ip, server, url and the campaign tags of each touch's landing log.
+
+    ``identity`` names the columns that identify a touch row. A log synced again later
+    appears twice; the copy with the greatest ``synced_at`` is kept. The wide log table is
+    scanned once and only joined, never aggregated; the JSON is parsed after the join,
+    for matched rows only.
+    """
+    logs = interaction_logs.select(
+        F.col("id").alias("root_session_id"), *LOG_FIELDS, "query_parameters",
+        F.col("synced_at").alias("__synced"),
     )
+    joined = touches.join(logs, "root_session_id", "left")
+    newest = Window.partitionBy(*identity).orderBy(F.col("__synced").desc_nulls_last())
+    picked = joined.withColumn("__n", F.row_number().over(newest)).filter(F.col("__n") == 1)
+    return with_campaign_fields(picked.drop("__n", "__synced")).drop("query_parameters")
 
 
 # ---------------------------------------------------------------- attribution
@@ -466,7 +474,9 @@ def attribution_runs(
         sessions = sessions.withColumnRenamed(key, "ad_attribution_id")
     collapsed = collapse_touch_runs(sessions, unit=unit)
     attributed = attribute_payments(pays, collapsed, unit=unit)
-    touched = attach_log_fields(attributed, tables.interaction_logs)
+    touched = attach_log_fields(
+        attributed, tables.interaction_logs, ["run_as_of", "user_id", "email", "order_id", "payment_date"]
+    )
 
     run_buyers = pays.select("run_as_of", "user_id").distinct()
     items = nest_order_items(

@@ -43,6 +43,31 @@ def _bucket(ts: Column, unit: str) -> Column:
     raise ValueError(f"unknown bucket unit {unit!r}")
 
 
+def _scan(
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, unit: str, forward: bool
+) -> DataFrame:
+    """Shared body of ``previous_in_order`` (``forward=False``) and ``next_in_order``."""
+    d = df.withColumn(_B, _bucket(F.col(order[0]), unit))
+    cur = F.struct(F.col(value).alias("v"))
+    w = Window.partitionBy(key, _B).orderBy(*order)
+    step = F.lead if forward else F.lag
+    edge = F.lag if forward else F.lead
+    # the neighbour inside the bucket, and whether this row is the bucket's first
+    # (scanning forward) or last (scanning backward) row
+    d = d.withColumn("__in_bucket", step(cur).over(w)).withColumn(
+        "__edge", edge(F.lit(1)).over(w).isNull()
+    )
+    # a bucket's edge row carries its value across the boundary to the neighbour bucket
+    wb = Window.partitionBy(key).orderBy(_B)
+    carry = d.filter(F.col("__edge")).select(
+        key, _B, step(cur).over(wb).alias("__carry")
+    )
+    d = d.drop("__edge").join(carry, [key, _B], "inner")
+    return d.withColumn(out, F.coalesce("__in_bucket", "__carry")).drop(
+        "__in_bucket", "__carry", _B
+    )
+
+
 def previous_in_order(
     df: DataFrame,
     key: str,
@@ -53,21 +78,7 @@ def previous_in_order(
 ) -> DataFrame:
     """Add ``out``: a struct ``{v}`` holding ``value`` of the previous row of the same ``key``
     in ``order`` (the first column must be a timestamp), or NULL for the key's first row."""
-    ts = order[0]
-    d = df.withColumn(_B, _bucket(F.col(ts), unit))
-    cur = F.struct(F.col(value).alias("v"))
-    w = Window.partitionBy(key, _B).orderBy(*order)
-    d = d.withColumn("__in_bucket", F.lag(cur).over(w))
-    last = d.groupBy(key, _B).agg(
-        F.max_by(cur, F.struct(*[F.col(c) for c in order])).alias("__last")
-    )
-    carry = last.select(
-        key, _B, F.lag("__last").over(Window.partitionBy(key).orderBy(_B)).alias("__carry")
-    )
-    d = d.join(carry, [key, _B], "inner")
-    return d.withColumn(out, F.coalesce("__in_bucket", "__carry")).drop(
-        "__in_bucket", "__carry", _B
-    )
+    return _scan(df, key, order, value, out, unit, forward=False)
 
 
 def next_in_order(
@@ -80,21 +91,7 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``out``: a struct ``{v}`` holding ``value`` of the next row of the same ``key`` in
     ``order``, or NULL for the key's last row."""
-    ts = order[0]
-    d = df.withColumn(_B, _bucket(F.col(ts), unit))
-    cur = F.struct(F.col(value).alias("v"))
-    w = Window.partitionBy(key, _B).orderBy(*order)
-    d = d.withColumn("__in_bucket", F.lead(cur).over(w))
-    first = d.groupBy(key, _B).agg(
-        F.min_by(cur, F.struct(*[F.col(c) for c in order])).alias("__first")
-    )
-    carry = first.select(
-        key, _B, F.lead("__first").over(Window.partitionBy(key).orderBy(_B)).alias("__carry")
-    )
-    d = d.join(carry, [key, _B], "inner")
-    return d.withColumn(out, F.coalesce("__in_bucket", "__carry")).drop(
-        "__in_bucket", "__carry", _B
-    )
+    return _scan(df, key, order, value, out, unit, forward=True)
 
 
 def asof_last(
@@ -141,36 +138,17 @@ def asof_last(
     ).filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
     order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(right_order) - 1)]
     u = L.unionByName(R).withColumn(_B, _bucket(F.col("__t"), unit))
-    w = (
-        Window.partitionBy("__k", _B)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("__k", _B).orderBy(*order_cols)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    u = u.withColumn("__m", F.last("__r", ignorenulls=True).over(running)).withColumn(
+        "__edge", F.lead(F.lit(1)).over(w).isNull()
     )
-    u = u.withColumn("__m", F.last("__r", ignorenulls=True).over(w))
     lefts = u.filter(F.col("__kind") == 1)
-
-    rb = (
-        u.filter(F.col("__kind") == 0)
-        .groupBy("__k", _B)
-        .agg(F.max_by("__r", F.struct(*[F.col(c) for c in order_cols])).alias("__last"))
-        .withColumn("__is_left", F.lit(0))
-    )
-    lb = (
-        lefts.select("__k", _B)
-        .distinct()
-        .withColumn("__last", F.lit(None).cast(rt))
-        .withColumn("__is_left", F.lit(1))
-    )
-    ws = (
-        Window.partitionBy("__k")
-        .orderBy(_B, F.col("__is_left").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = (
-        rb.unionByName(lb)
-        .withColumn("__carry", F.last("__last", ignorenulls=True).over(ws))
-        .filter(F.col("__is_left") == 1)
-        .select("__k", _B, "__carry")
+    # the running match at a bucket's last row is the bucket's last right row; later
+    # buckets start from the last such value among the buckets before them
+    before = Window.partitionBy("__k").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = u.filter(F.col("__edge")).select(
+        "__k", _B, F.last("__m", ignorenulls=True).over(before).alias("__carry")
     )
     joined = lefts.join(carry, ["__k", _B], "left")
     res = joined.select("__l", F.coalesce("__m", "__carry").alias(out))

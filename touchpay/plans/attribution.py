@@ -64,7 +64,7 @@ def collapsed_touches(spark: SparkSession, root: str) -> DataFrame:
     """Run starts of each user's attribution key, with their landing's log fields."""
     t = attribution_tables(spark, root)
     collapsed = A.collapsed_touches(t.session_starts, t.interaction_logs)
-    return A.attach_log_fields(collapsed, t.interaction_logs).select(
+    return A.attach_log_fields(collapsed, t.interaction_logs, ["user_id", "root_session_id"]).select(
         "user_id", "root_session_id", "created_at_pt", "ad_attribution_id",
         "ip_address", "server_name", "url", *CAMPAIGN_FIELDS,
     )

@@ -68,7 +68,9 @@ def touch_to_payment_latency(
     """Seconds from the attributed run start to each recent repeat-buyer payment."""
     t, pays, sessions = _context(spark, root, as_of, platform, days)
     attributed = A.attribute_payments(pays, A.collapse_touch_runs(sessions))
-    with_logs = A.attach_log_fields(attributed, t.interaction_logs)
+    with_logs = A.attach_log_fields(
+        attributed, t.interaction_logs, ["user_id", "email", "order_id", "payment_date"]
+    )
     return with_logs.select(
         "user_id", "email", "order_id", "payment_date", "root_session_id", "ad_channel",
         seconds_between(F.col("payment_date"), F.col("first_interaction_at_pt")).alias("latency_seconds"),
