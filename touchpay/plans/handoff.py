@@ -12,6 +12,7 @@ from touchpay.operators.delivery import AcceptingTransport
 from touchpay.plans.defaults import AS_OF, LOOKBACK_DAYS, OFFLINE_DATASET, PLATFORM, WEB_DESTINATION
 from touchpay.plans.replay import replay
 from touchpay.sources.query import query_source
+from touchpay.sources.storage import new_folder
 from touchpay.sources.tables import attribution_tables, read_table
 
 # The zone of the shop's wall clock (the ``_pt`` columns).
@@ -75,9 +76,13 @@ def extract_purchase_rows(
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Number the rows in payment-time order (day ranges numbered independently)."""
+    """Stage the rows once, then number them in payment-time order (day ranges numbered
+    independently), so the extract is not recomputed by the numbering."""
+    spark = rows.sparkSession
+    staged = new_folder(spark, "extract_purchase_rows")
+    rows.write.mode("overwrite").parquet(staged)
     numbered = rank_in_order(
-        rows, ["__t", "order_id", "email", "zip", "phone"], out="line_no",
+        spark.read.parquet(staged), ["__t", "order_id", "email", "zip", "phone"], out="line_no",
         bucket=F.unix_date(F.to_date("__t")),
     )
     return numbered.drop("__t")

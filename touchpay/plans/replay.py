@@ -227,7 +227,13 @@ def replay(
     started = time.time()
     folder = folder or new_folder(spark, f"replay_{mode}")
     run_id = folder.rstrip("/").rsplit("/", 1)[-1]
-    classified = P.classify_purchases(rows, as_of_epoch, strict)
+
+    # every row with its cleaned fields and skip reasons, written once: the summary and
+    # the events read this copy, and skipped rows stay inspectable with their reason
+    classified_path = f"{folder}/classified"
+    if not folder_has_data(spark, classified_path):
+        P.classify_purchases(rows, as_of_epoch, strict).write.mode("overwrite").parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
 
     events_path = f"{folder}/events"
     if not folder_has_data(spark, events_path):
