@@ -444,7 +444,20 @@ def buyer_contacts(
     g = geolocation.select(
         "customer_identifier", F.col("final_postal_code").alias("zipcode")
     )
-    return buyers.join(u, "user_id", "left").join(g, "customer_identifier", "left")
+    return left_join_keyed(buyers.join(u, "user_id", "left"), g, "customer_identifier")
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left equi-join on ``key`` where left rows with a NULL key skip the join.
+
+    A NULL key matches nothing, but a shuffle would still send every such row to the one
+    reducer that owns the NULL hash; routing them around the join keeps that reducer from
+    holding all of them.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    keyed = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    unkeyed = left.filter(F.col(key).isNull()).select("*", *extra)
+    return keyed.unionByName(unkeyed)
 
 
 # ---------------------------------------------------------------- the extract
