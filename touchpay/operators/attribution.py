@@ -260,21 +260,6 @@ def collapsed_touches(
     return collapse_touch_runs(sessions, key=key, unit=unit)
 
 
-def latest_logs(interaction_logs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """One log row per id: the copy with the greatest ``synced_at``.
-
-    ``ids`` (a frame with column ``id``) limits the work to the logs that are needed.
-    """
-    logs = interaction_logs
-    if ids is not None:
-        logs = logs.join(ids.select("id").distinct(), "id", "left_semi")
-    cols = [c for c in logs.columns if c != "id"]
-    picked = logs.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("synced_at")).alias("__row")
-    )
-    return picked.select("id", *[F.col("__row")[c].alias(c) for c in cols])
-
-
 def attach_log_fields(
     touches: DataFrame, interaction_logs: DataFrame, identity: Sequence[str]
 ) -> DataFrame:
@@ -553,7 +538,6 @@ __all__ = [
     "collapsed_touches",
     "eligible_payments",
     "identified_sessions",
-    "latest_logs",
     "nest_order_items",
     "payment_lookback",
     "repeat_buyers",

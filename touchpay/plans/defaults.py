@@ -7,7 +7,7 @@ AS_OF_EPOCH = 1764547200
 PLATFORM = "storefront"
 LOOKBACK_DAYS = 7
 
-# Web destination (pixel) id and offline dataset id the replays post to.
+# Web destination id and offline dataset id the replays post to.
 WEB_DESTINATION = "123456"
 OFFLINE_DATASET = "654321"
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchpay.functions.times import ntz, to_datetime
+from touchpay.functions.times import to_datetime
 from touchpay.operators import attribution as A
 from touchpay.operators.merge import merge_into
 from touchpay.plans.defaults import AS_OF, LOOKBACK_DAYS, PLATFORM
@@ -42,11 +41,13 @@ def attributed_orders_merge(
     lookback: int = LOOKBACK_DAYS,
     target: str | None = None,
 ) -> DataFrame:
-    """Merge successive daily extracts, oldest first, into one table keyed by payment and
-    postal code; each key keeps the values of the latest run holding it.
+    """Merge successive daily extracts into one table keyed by payment and postal code;
+    each key keeps the values of the latest run holding it.
 
-    All runs are computed in one plan (touches are shared) and staged once; each run is
-    then merged in ``as_of`` order. Re-running a run changes nothing.
+    All runs are computed in one plan (touches are shared) and staged once, then merged in
+    a single keyed merge with ``last_run_as_of`` as the version: per key the newest run wins,
+    exactly as merging the runs one by one in ``as_of`` order would give, with one rewrite
+    of the target instead of one per run. Re-running any run, or all, changes nothing.
     """
     runs = sorted(to_datetime(a) for a in (as_of_values or daily_runs()))
     t = attribution_tables(spark, root)
@@ -54,9 +55,6 @@ def attributed_orders_merge(
     A.attribution_runs(t, runs, platform, lookback).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumnRenamed("run_as_of", "last_run_as_of")
     target = target or new_folder(spark, "attributed_orders")
-    current = None
-    for run in runs:
-        rows = staged.filter(F.col("last_run_as_of") == ntz(run))
-        current = merge_into(spark, target, rows, EXTRACT_KEY, "last_run_as_of")
+    current = merge_into(spark, target, staged, EXTRACT_KEY, "last_run_as_of")
     cols = [c for c in A.EXTRACT_COLUMNS] + ["last_run_as_of"]
     return current.select(*cols)

@@ -223,7 +223,7 @@ def replay(
     if mode not in P.MODES:
         raise ValueError(f"unknown replay mode {mode!r}")
     if not destination:
-        raise ValueError("a destination (pixel or dataset id) is required")
+        raise ValueError("a destination (web destination or offline dataset id) is required")
     started = time.time()
     folder = folder or new_folder(spark, f"replay_{mode}")
     run_id = folder.rstrip("/").rsplit("/", 1)[-1]
