@@ -108,3 +108,18 @@ def test_bucket_width_does_not_change_collapse(spark, sf001):
     a, b, c = (x.select(*keys) for x in (hourly, daily, minute))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+
+
+def test_derived_key_when_no_stored_key(spark):
+    """Without a stored key column, the key comes from the landing's tags (ad_id here)."""
+    sessions = [(1, 9, 1, ts(9), "X"), (3, 9, 1, ts(10), "Y"), (4, 9, 1, ts(11), "Z")]
+    t = tables(spark, sessions, [pay(2, ts(10, 30))], GUEST)
+    stored = A.attribution_extract(t, AS_OF).collect()
+    derived = A.attribution_extract(t, AS_OF, key="derived").collect()
+    no_column = A.AttributionTables(**{**t.__dict__, "session_starts": t.session_starts.drop("ad_attribution_id")})
+    dropped = A.attribution_extract(no_column, AS_OF).collect()
+    # stored keys X, Y differ, so the run starts at 10:00; derived keys from ad_id are the
+    # same made-up values as stored here, so all three agree
+    assert [r.first_interaction_at_pt for r in stored] == [ts(10)]
+    assert [r.first_interaction_at_pt for r in derived] == [ts(10)]
+    assert [r.first_interaction_at_pt for r in dropped] == [ts(10)]

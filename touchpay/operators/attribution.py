@@ -185,22 +185,51 @@ def cohort_payment_runs(
 # ---------------------------------------------------------------- touches
 
 
+DERIVED_KEY = "derived"
+
+
 def identified_sessions(
     session_starts: DataFrame, interaction_logs: DataFrame, key: str = "ad_attribution_id"
 ) -> DataFrame:
-    """Sessions with a user, a non-NULL stored key and at least one landing log.
+    """Sessions with a user, a non-NULL attribution key and at least one landing log.
 
-    Only the log id is read here (a semi-join), so the wide log rows are not carried
-    through the per-user scans.
+    ``key`` names the stored key column; ``key="derived"`` (or a session table without the
+    stored column) derives the key from the landing's tags instead: the first non-NULL of
+    ad_id, utm_content and utm_campaign. The result's key column is ``key`` (or
+    ``ad_attribution_id`` for a derived key). With a stored key only the log id is read (a
+    semi-join), so the wide log rows are not carried through the per-user scans.
     """
+    base = ["root_session_id", "guest_id", "user_id", "created_at_pt"]
+    if key == DERIVED_KEY or key not in session_starts.columns:
+        return derived_key_sessions(session_starts.select(*base), interaction_logs)
     log_ids = interaction_logs.select(F.col("id").alias("root_session_id"))
     return (
         session_starts.filter(F.col("user_id").isNotNull() & F.col(key).isNotNull())
-        .select("root_session_id", "guest_id", "user_id", "created_at_pt", key)
+        .select(*base, key)
         .join(log_ids, "root_session_id", "left_semi")
     )
 
 
+def derived_key_sessions(sessions: DataFrame, interaction_logs: DataFrame) -> DataFrame:
+    """Sessions keyed by the attribution key parsed from their landing log's tags.
+
+    One key per log id: the copy with the greatest ``synced_at`` is parsed.
+    """
+    from touchpay.operators.merge import keep_latest
+
+    logs = keep_latest(
+        interaction_logs.select("id", "query_parameters", "synced_at"), ["id"], "synced_at"
+    )
+    keyed = with_campaign_fields(logs, key_name="ad_attribution_id").select(
+        F.col("id").alias("root_session_id"), "ad_attribution_id"
+    )
+    return (
+        sessions.filter(F.col("user_id").isNotNull())
+        .join(keyed, "root_session_id", "inner")
+        .filter(F.col("ad_attribution_id").isNotNull())
+    )
+
+
 def session_context(
     session_starts: DataFrame, interaction_logs: DataFrame, key: str = "ad_attribution_id"
 ) -> DataFrame:
@@ -468,7 +497,7 @@ def attribution_runs(
     buyers = pays.select("user_id").distinct()
     sessions = identified_sessions(tables.session_starts, tables.interaction_logs, key)
     sessions = sessions.join(buyers, "user_id", "left_semi")
-    if key != "ad_attribution_id":
+    if key not in ("ad_attribution_id", DERIVED_KEY) and key in sessions.columns:
         sessions = sessions.withColumnRenamed(key, "ad_attribution_id")
     collapsed = collapse_touch_runs(sessions, unit=unit)
     attributed = attribute_payments(pays, collapsed, unit=unit)
