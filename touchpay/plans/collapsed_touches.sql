@@ -19,9 +19,9 @@ iv AS (
     FROM collapsed
 ),
 logs AS (
-    SELECT id, arg_max(ip_address, synced_at) AS ip_address, arg_max(server_name, synced_at) AS server_name,
-           arg_max(url, synced_at) AS url, arg_max(query_parameters, synced_at) AS q
-    FROM interaction_logs GROUP BY id
+    SELECT id, ip_address, server_name, url, query_parameters AS q
+    FROM interaction_logs
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) = 1
 )
 SELECT c.user_id, c.root_session_id, c.created_at_pt, c.ad_attribution_id,
        logs.ip_address, logs.server_name, logs.url,

@@ -1,5 +1,3 @@
-SELECT id, arg_max(ip_address, synced_at) AS ip_address, arg_max(server_name, synced_at) AS server_name,
-       arg_max(url, synced_at) AS url, arg_max(query_parameters, synced_at) AS query_parameters,
-       arg_max(user_agent, synced_at) AS user_agent, arg_max(logged_at, synced_at) AS logged_at,
-       max(synced_at) AS synced_at
-FROM interaction_logs GROUP BY id
+SELECT id, ip_address, server_name, url, query_parameters, user_agent, logged_at, synced_at
+FROM interaction_logs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) = 1

@@ -32,9 +32,9 @@ iv AS (
     FROM collapsed
 ),
 logs AS (
-    SELECT id, arg_max(ip_address, synced_at) AS ip_address, arg_max(server_name, synced_at) AS server_name,
-           arg_max(url, synced_at) AS url, arg_max(query_parameters, synced_at) AS q
-    FROM interaction_logs GROUP BY id
+    SELECT id, ip_address, server_name, url, query_parameters AS q
+    FROM interaction_logs
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) = 1
 )
 SELECT pay.user_id, pay.email, pay.order_id, pay.payment_date, iv.root_session_id,
        CASE WHEN (CASE WHEN json_valid(logs.q) THEN (CASE WHEN json_type(logs.q) = 'OBJECT' THEN len(json_keys(logs.q)) = len(list_distinct(json_keys(logs.q))) ELSE true END) ELSE false END) THEN json_extract_string(logs.q, '$.ad_channel') END AS ad_channel,
