@@ -14,7 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpay.sources.storage import folder_has_data, list_subfolders
+from touchpay.sources.storage import (
+    committed_attempt,
+    list_subfolders,
+    read_committed,
+    write_attempt,
+)
 
 _PREFIX = "v="
 
@@ -44,19 +49,24 @@ def merge_rows(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str]
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers with a committed attempt, ascending."""
     out = []
     for name in list_subfolders(spark, path):
-        if name.startswith(_PREFIX) and folder_has_data(spark, f"{path}/{name}"):
+        if name.startswith(_PREFIX) and committed_attempt(spark, f"{path}/{name}"):
             out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
 
+def _all_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n[len(_PREFIX):]) for n in list_subfolders(spark, path) if n.startswith(_PREFIX))
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest committed version of the table at ``path``, or None."""
     versions = _versions(spark, path)
     if not versions:
         return None
-    return spark.read.parquet(f"{path}/{_PREFIX}{versions[-1]}")
+    return read_committed(spark, f"{path}/{_PREFIX}{versions[-1]}")
 
 
 def merge_into(
@@ -76,7 +86,7 @@ def merge_into(
         if newer.isEmpty():
             return stored
     merged = merge_rows(stored, incoming, key, version)
-    versions = _versions(spark, path)
+    versions = _all_versions(spark, path)
     target = f"{path}/{_PREFIX}{(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    write_attempt(merged, target)
+    return read_committed(spark, target)

@@ -133,12 +133,12 @@ def attribution_extract(
     output: str | None = None,
 ) -> DataFrame:
     """The attribution extract, written as a table and read back in (payment_date, order_id)
-    order. ``output`` names the table folder; by default a fresh folder under the shared
-    checkpoint folder."""
+    order. ``output`` names a new table folder (an existing one is refused, never
+    replaced); by default a fresh folder under the shared checkpoint folder."""
     t = attribution_tables(spark, root)
     extract = A.attribution_extract(t, as_of, platform, days, channel=channel)
     path = output or new_folder(spark, "attribution_extract")
-    extract.write.mode("overwrite").parquet(path)
+    extract.write.mode("errorifexists").parquet(path)
     return A.ordered_extract(spark.read.parquet(path))
 
 

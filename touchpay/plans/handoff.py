@@ -80,7 +80,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     independently), so the extract is not recomputed by the numbering."""
     spark = rows.sparkSession
     staged = new_folder(spark, "extract_purchase_rows")
-    rows.write.mode("overwrite").parquet(staged)
+    rows.write.mode("errorifexists").parquet(staged)
     numbered = rank_in_order(
         spark.read.parquet(staged), ["__t", "order_id", "email", "zip", "phone"], out="line_no",
         bucket=F.unix_date(F.to_date("__t")),

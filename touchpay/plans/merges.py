@@ -52,7 +52,7 @@ def attributed_orders_merge(
     runs = sorted(to_datetime(a) for a in (as_of_values or daily_runs()))
     t = attribution_tables(spark, root)
     staged_path = new_folder(spark, "extract_runs")
-    A.attribution_runs(t, runs, platform, lookback).write.mode("overwrite").parquet(staged_path)
+    A.attribution_runs(t, runs, platform, lookback).write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumnRenamed("run_as_of", "last_run_as_of")
     target = target or new_folder(spark, "attributed_orders")
     current = merge_into(spark, target, staged, EXTRACT_KEY, "last_run_as_of")

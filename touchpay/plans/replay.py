@@ -13,7 +13,13 @@ from touchpay.operators import delivery as D
 from touchpay.operators import events as E
 from touchpay.operators import purchases as P
 from touchpay.plans.defaults import AS_OF_EPOCH, BATCH_SIZE, OFFLINE_DATASET, WEB_DESTINATION
-from touchpay.sources.storage import folder_has_data, new_folder
+from touchpay.sources.storage import (
+    folder_has_data,
+    new_folder,
+    read_committed,
+    write_attempt,
+    write_table_once,
+)
 from touchpay.sources.tables import read_table
 
 UPLOAD_TAG = "offline_backfill"
@@ -101,7 +107,7 @@ def purchase_skip_reasons(
         reasons.filter(F.col("web_reason").isNotNull() | F.col("offline_reason").isNotNull()),
         "line_no",
     )
-    skipped.write.mode("overwrite").parquet(quarantine or new_folder(spark, "purchase_quarantine"))
+    skipped.write.mode("errorifexists").parquet(quarantine or new_folder(spark, "purchase_quarantine"))
     return reasons
 
 
@@ -230,20 +236,15 @@ def replay(
 
     # every row with its cleaned fields and skip reasons, written once: the summary and
     # the events read this copy, and skipped rows stay inspectable with their reason
-    classified_path = f"{folder}/classified"
-    if not folder_has_data(spark, classified_path):
-        P.classify_purchases(rows, as_of_epoch, strict).write.mode("overwrite").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-
-    events_path = f"{folder}/events"
-    if not folder_has_data(spark, events_path):
-        flat = (
-            E.web_event_rows(classified, destination)
-            if mode == "web7d"
-            else E.offline_event_rows(classified, destination)
-        )
-        B.assign_batches(flat, batch_size).write.mode("overwrite").parquet(events_path)
-    events = spark.read.parquet(events_path)
+    classified = write_table_once(
+        spark, P.classify_purchases(rows, as_of_epoch, strict), f"{folder}/classified"
+    )
+    flat = (
+        E.web_event_rows(classified, destination)
+        if mode == "web7d"
+        else E.offline_event_rows(classified, destination)
+    )
+    events = write_table_once(spark, B.assign_batches(flat, batch_size), f"{folder}/events")
 
     requests = (
         _web_requests(events, destination, test)
@@ -260,8 +261,9 @@ def replay(
     receipts = spark.read.parquet(receipts_path)
 
     summary = D.run_summary(classified, receipts, mode, test, int(time.time() - started))
-    summary.write.mode("overwrite").json(f"{folder}/summary")
-    return ReplayRun(run_id, folder, events, receipts, spark.read.schema(summary.schema).json(f"{folder}/summary"))
+    write_attempt(summary, f"{folder}/summary", "json")
+    stored = read_committed(spark, f"{folder}/summary", "json", summary.schema)
+    return ReplayRun(run_id, folder, events, receipts, stored)
 
 
 def replay_web_run(spark: SparkSession, root: str, transport: D.Transport | None = None, **kw) -> ReplayRun:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,3 +68,43 @@ def ensure_local_parent(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(os.path.dirname(p), exist_ok=True)
+
+
+def write_attempt(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new attempt folder under the table folder ``path``.
+
+    Nothing existing is replaced or removed: every write goes to a fresh
+    ``attempt=<time>-<id>`` folder, and readers take the newest committed attempt. A
+    retried or resumed job thus supersedes an earlier attempt without deleting it.
+    """
+    attempt = f"{path.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(attempt)
+    return attempt
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The newest committed attempt folder of the table folder ``path``, or None."""
+    names = [
+        n for n in list_subfolders(spark, path)
+        if n.startswith("attempt=") and folder_has_data(spark, f"{path.rstrip('/')}/{n}")
+    ]
+    return f"{path.rstrip('/')}/{max(names)}" if names else None
+
+
+def read_committed(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+    """The newest committed attempt of the table folder ``path``, or None."""
+    attempt = committed_attempt(spark, path)
+    if attempt is None:
+        return None
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(attempt)
+
+
+def write_table_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the table folder ``path`` unless a committed attempt is already
+    there; return the stored copy."""
+    if committed_attempt(spark, path) is None:
+        write_attempt(df, path)
+    return read_committed(spark, path)
