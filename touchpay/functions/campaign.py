@@ -44,7 +44,3 @@ def with_campaign_fields(
     if key_name:
         out = out.withColumn(key_name, F.coalesce(*[F.col(k) for k in KEY_FIELDS]))
     return out.drop(tmp)
-
-
-def derived_key(df: DataFrame) -> Column:
-    return F.coalesce(*[df[k] for k in KEY_FIELDS])

@@ -7,7 +7,6 @@ is missing and Spark runs in local mode does the library pick a local folder of
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -60,16 +59,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-
-
 def write_attempt(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new attempt folder under the table folder ``path``.
 
