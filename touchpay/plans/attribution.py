@@ -131,12 +131,13 @@ def attribution_extract(
     days: int = LOOKBACK_DAYS,
     channel: str | None = None,
     output: str | None = None,
+    unit: str = A.DEFAULT_BUCKET,
 ) -> DataFrame:
     """The attribution extract, written as a table and read back in (payment_date, order_id)
     order. ``output`` names a new table folder (an existing one is refused, never
     replaced); by default a fresh folder under the shared checkpoint folder."""
     t = attribution_tables(spark, root)
-    extract = A.attribution_extract(t, as_of, platform, days, channel=channel)
+    extract = A.attribution_extract(t, as_of, platform, days, channel=channel, unit=unit)
     path = output or new_folder(spark, "attribution_extract")
     extract.write.mode("errorifexists").parquet(path)
     return A.ordered_extract(spark.read.parquet(path))
