@@ -173,3 +173,23 @@ def unattributed_recent_payments(
         "pk_user_orders", "user_id", "email", "order_id", "payment_date",
         F.when(F.col("__has"), F.lit("before_first_touch")).otherwise(F.lit("no_touch")).alias("reason"),
     )
+
+
+def attribution_coverage_by_day(
+    spark: SparkSession, root: str, as_of=AS_OF, platform: str = PLATFORM, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Per payment day: recent repeat-buyer payments, how many the extract attributes, and
+    why the rest drop (no touch at all, or only touches after the payment)."""
+    _, pays, sessions = _context(spark, root, as_of, platform, days)
+    collapsed = A.collapse_touch_runs(sessions)
+    matched = A.attribute_payments(pays, collapsed, how="left")
+    touched_users = collapsed.select("user_id").distinct().withColumn("__has", F.lit(True))
+    marked = matched.join(touched_users, "user_id", "left")
+    attributed = F.col("root_session_id").isNotNull()
+    out = marked.groupBy(F.to_date("payment_date").alias("payment_day")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(attributed).alias("attributed"),
+        F.count_if(~attributed & F.col("__has").isNull()).alias("no_touch"),
+        F.count_if(~attributed & F.col("__has").isNotNull()).alias("before_first_touch"),
+    )
+    return out.withColumn("coverage", F.col("attributed") / F.col("payments"))
