@@ -89,7 +89,11 @@ def test_stitching_matches_union_find(spark, sf001):
 
 
 def test_extract_plan_has_no_python_or_cartesian(spark, sf001):
-    plan = PA.attribution_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    from touchpay.operators import attribution as A
+    from touchpay.sources.tables import attribution_tables
+
+    extract = A.attribution_extract(attribution_tables(spark, sf001), "2025-12-01 00:00:00")
+    plan = extract._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
@@ -106,3 +110,29 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "GreaterThanOrEqual(payment_created_at_pt" in pushed and "LessThan(payment_created_at_pt" in pushed
     assert "EqualTo(platform,storefront)" in pushed
     assert "payment_amount" not in scan and "loaded_at" not in scan
+
+
+def test_no_detail_window_is_partitioned_by_user_alone(spark, sf001):
+    """A window partitioned by user_id alone may only scan the per-bucket summary (ordered
+    by bucket); windows over session or payment rows must include the bucket."""
+    import re
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        from touchpay.operators import attribution as A
+        from touchpay.sources.tables import attribution_tables
+
+        extract = A.attribution_extract(attribution_tables(spark, sf001), "2025-12-01 00:00:00")
+        plan = extract._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    assert windows
+    for line in windows:
+        m = re.search(r"\], \[([^\[\]]*)\], \[([^\[\]]*)\]\s*$", line)
+        assert m, line
+        partition = [c.split("#")[0].strip() for c in m.group(1).split(",")]
+        order = m.group(2)
+        if partition in (["user_id"], ["__k"]):
+            assert order.strip().startswith("__bucket"), line
