@@ -17,17 +17,20 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, also registered as the RDD checkpoint dir."""
+    """The cluster's shared checkpoint folder, also registered as the RDD checkpoint dir.
+
+    Read from ``spark.checkpoint.dir`` (or an already registered checkpoint dir). Only a
+    local-mode session without either gets a fresh local folder of its own.
+    """
     sc = spark.sparkContext
-    path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
-    if not path:
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if not configured and not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise ValueError(f"{_CHECKPOINT_KEY} must name a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="touchpay-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchpay-"))
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:
