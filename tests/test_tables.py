@@ -136,3 +136,34 @@ def test_no_detail_window_is_partitioned_by_user_alone(spark, sf001):
         order = m.group(2)
         if partition in (["user_id"], ["__k"]):
             assert order.strip().startswith("__bucket"), line
+
+
+def test_shared_folder_fallback_only_in_local_mode():
+    """Stand-in session objects: without a configured folder, local mode registers a
+    folder of its own once; a cluster session is refused."""
+    import pytest
+
+    from touchpay.sources.storage import shared_dir
+
+    class Context:
+        def __init__(self, master):
+            self.master, self.folder = master, None
+
+        def getCheckpointDir(self):
+            return self.folder
+
+        def setCheckpointDir(self, path):
+            self.folder = path + "/ctx"
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        def __init__(self, master):
+            self.sparkContext, self.conf = Context(master), Conf()
+
+    local = Session("local[2]")
+    assert shared_dir(local) == shared_dir(local) == local.sparkContext.folder
+    with pytest.raises(ValueError):
+        shared_dir(Session("yarn"))
