@@ -164,3 +164,34 @@ def test_header_case_and_clash(spark):
     df = spark.createDataFrame([("1", "X", "y")], "Order_ID string, EMAIL string, email string")
     r = resolve_aliases(df).first()
     assert r.order_id == "1" and r.email == "y"
+
+
+def test_long_email_and_large_whole_numbers(spark):
+    from touchpay.functions.text import clean_email
+    from touchpay.functions.times import with_event_epoch
+
+    long = "a" + ".a" * 4000 + "@" + "b." * 4000 + "com"
+    d = spark.createDataFrame([(long, "9007199254740993")], "email string, t string")
+    got = with_event_epoch(d.withColumn("clean", clean_email(F.col("email"))), "t", "epoch").first()
+    assert got.clean == long and got.epoch == 9007199254740993
+
+
+def test_time_differences_ignore_the_session_zone(spark):
+    from touchpay.functions.times import seconds_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        d = spark.sql("SELECT timestamp_ntz'2025-03-30 02:30:00' AS a, timestamp_ntz'2025-03-30 03:10:00.5' AS b")
+        assert d.select(seconds_between(F.col("b"), F.col("a"))).first()[0] == 2400.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_campaign_tags_need_valid_json_and_keep_digits(spark):
+    from touchpay.functions.campaign import with_campaign_fields
+
+    texts = ['{"ad_id":1} garbage', '{"ad_id":1.50}', '{"ad_id":1e3}', '{"ad_id":"1.50"}', '{"ad_id":1},{"ad_id":2}', '{"ad_id":null}']
+    d = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, query_parameters string")
+    got = [r.ad_id for r in with_campaign_fields(d).orderBy("i").collect()]
+    assert got == [None, "1.50", "1e3", "1.50", None, None]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchpay.operators import batching as B
@@ -118,3 +120,49 @@ def test_assign_batches_sizes(spark):
 
     with pytest.raises(ValueError):
         B.assign_batches(df, 0)
+
+
+class StopAtThird:
+    """A made-up endpoint for the test: notes each batch in a file, and ends the worker at the
+    third until the file ``on`` exists."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, path, body):
+        first = json.loads(body)["data"][0]["custom_data"]["order_id"]
+        with open(f"{self.folder}/posted", "a") as log:
+            log.write(first + "\n")
+        if first == "o5" and not os.path.exists(f"{self.folder}/on"):
+            raise SystemExit("stopped for the test")
+        return 200, "{}", None
+
+
+def test_stopped_run_resumes_after_its_receipts(spark, tmp_path):
+    def run():
+        return replay(spark, purchase_rows(spark, 9), "web7d", "123456", StopAtThird(str(tmp_path)), as_of_epoch=AS_OF,
+                      folder=str(tmp_path / "run"), pause=0, batch_size=2, commit_every=1)
+
+    with pytest.raises(Exception):
+        run()
+    (tmp_path / "on").touch()
+    assert run().receipts.count() == 5
+    posted = (tmp_path / "posted").read_text().split()
+    assert posted.count("o1") == posted.count("o3") == posted.count("o7") == 1
+
+
+def test_rows_without_or_with_repeated_numbers(spark, tmp_path):
+    rows = purchase_rows(spark, 5)
+    odd = rows.withColumn("line_no", F.when(F.col("line_no") < 3, 1).when(F.col("line_no") > 3, F.col("line_no")))
+    for name, given in (("none", rows.drop("line_no")), ("odd", odd)):
+        run = replay(spark, given, "web7d", "123456", D.AcceptingTransport(), as_of_epoch=AS_OF, folder=str(tmp_path / name), pause=0)
+        s = run.summary.first()
+        assert (s.kept, s.sent, s.failed) == (5, 5, 0)
+
+
+def test_repeated_keys_do_not_hide_an_error(spark):
+    body = '{"error": {"message": "no", "code": 7}, "a": 1, "a": 2}'
+    row = (1, "r", "web7d", 0, 3, 200, body, None)
+    kind = "receipt_id bigint, run_id string, mode string, batch_no int, event_count int, http_status int, body string, transport_error string"
+    got = D.classify_responses(spark.createDataFrame([row], kind)).first()
+    assert (got.outcome, got.error_message, got.error_code) == ("failed", "no", "7")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -167,3 +168,30 @@ def test_shared_folder_fallback_only_in_local_mode():
     assert shared_dir(local) == shared_dir(local) == local.sparkContext.folder
     with pytest.raises(ValueError):
         shared_dir(Session("yarn"))
+
+
+def test_stitching_follows_long_chains(spark):
+    # made up: a chain 1, 200, 199, ..., 2 in which neighbours share one browser
+    chain = [1, *range(200, 1, -1)]
+    rows = [(u, 1000 + i + d) for i, u in enumerate(chain) for d in (0, 1)]
+    sessions = spark.createDataFrame(rows, "user_id bigint, guest_id bigint")
+    got = stitched_accounts(sessions).collect()
+    assert {(r.component_id, r.users, r.guests) for r in got} == {(1, 200, 201)}
+
+
+def test_components_without_the_small_finish(spark):
+    from touchpay.operators.components import connected_components
+
+    links = [(i, i + 1) for i in range(60) if i != 30] + [(100, i) for i in range(101, 140)] + [(7, 7), (300, 300), (None, 5)]
+    got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint"), small=0).collect())
+    want = {i: 0 if i <= 30 else 31 for i in range(61)} | {i: 100 for i in range(100, 140)} | {300: 300}
+    assert got == want
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    from touchpay.operators.ordered import previous_in_order
+
+    rows = spark.range(3000).selectExpr("id % 1 + 7 AS u", "id", "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, id) AS t")
+    found = previous_in_order(rows.repartition(8, "u"), "u", ["t", "id"], "id", "before")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(u#\w+, __bucket#\w+, \d+\), REPARTITION_BY_COL", plan)

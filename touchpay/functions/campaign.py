@@ -22,15 +22,28 @@ KEY_FIELDS = ("ad_id", "utm_content", "utm_campaign")
 
 
 def parse_params(col: Column) -> Column:
-    """Variant of the JSON text; NULL for invalid JSON or an object with a repeated key."""
-    return F.try_parse_json(col)
+    """Variant of the JSON text; NULL for invalid JSON or an object with a repeated key.
+
+    The parser stops after the first value, so text that goes on is told by what it parses to
+    inside brackets and inside an object: only a single value is valid in both.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))).isNotNull()
+    under = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}"))).isNotNull()
+    return F.when(inside & under, F.try_parse_json(col))
 
 
 def field(parsed: Column, name: str) -> Column:
-    """Text of a top-level key: strings as they are, numbers and booleans as JSON text."""
+    """Text of a top-level key: strings as they are, booleans as JSON text. Numbers lose their
+    trailing zeros and exponents; ``with_campaign_fields`` restores them."""
     return F.try_variant_get(parsed, f"$.{name}", "string")
 
 
+def _as_written(source: Column, name: str, value: Column) -> Column:
+    """The digits of a numeric ``value`` as the text has them; any other value itself."""
+    number = F.regexp_extract(source, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(number.try_cast("double") == value.try_cast("double"), number).otherwise(value)
+
+
 def with_campaign_fields(
     df: DataFrame, source: str = "query_parameters", key_name: str | None = None
 ) -> DataFrame:
@@ -40,7 +53,7 @@ def with_campaign_fields(
     """
     tmp = "__qp"
     out = df.withColumn(tmp, parse_params(F.col(source)))
-    out = out.select("*", *[field(F.col(tmp), k).alias(k) for k in CAMPAIGN_FIELDS])
+    out = out.select("*", *[_as_written(F.col(source), k, field(F.col(tmp), k)).alias(k) for k in CAMPAIGN_FIELDS])
     if key_name:
         out = out.withColumn(key_name, F.coalesce(*[F.col(k) for k in KEY_FIELDS]))
     return out.drop(tmp)

@@ -26,7 +26,8 @@ NUMERIC_PATTERN = (
 # one @, and a domain of two or more labels of letters, digits and inner hyphens.
 _ATOM = "[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+"
 _LABEL = "[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?"
-EMAIL_PATTERN = "^" + _ATOM + "(\\." + _ATOM + ")*@" + _LABEL + "(\\." + _LABEL + ")+\\z"
+# The repeats are possessive: they match in a loop, so an address of any length is safe.
+EMAIL_PATTERN = "^" + _ATOM + "(?:\\." + _ATOM + ")*+@" + _LABEL + "(?:\\." + _LABEL + ")++\\z"
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -39,8 +39,16 @@ def epoch_of(value) -> int:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds, microseconds included, for ``timestamp_ntz`` columns."""
-    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / 1e6
+    """``later - earlier`` in seconds, microseconds included, for ``timestamp_ntz`` columns.
+
+    Taken from the clock fields, so no time zone's missing or repeated hour counts.
+    """
+    return (_wall_micros(later) - _wall_micros(earlier)).cast("double") / 1e6
+
+
+def _wall_micros(col: Column) -> Column:
+    minutes = (F.unix_date(F.to_date(col)).cast("bigint") * 24 + F.hour(col)) * 60 + F.minute(col)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
@@ -65,8 +73,10 @@ def with_event_epoch(df: DataFrame, src: str, out: str) -> DataFrame:
     arithmetic) so that each sub-expression is evaluated once per row.
     """
     raw = F.col(src)
+    # a whole number keeps all its digits; a double would round those above 2^53
+    whole = F.btrim(raw, F.lit(" \t\n\r\x0b\x0c")).try_cast("bigint")
     d = df.withColumn("__t_s", strip(raw)).withColumn(
-        "__t_num", F.when(is_numeric(raw), numeric_value(raw).try_cast("bigint"))
+        "__t_num", F.when(is_numeric(raw), F.coalesce(whole, numeric_value(raw).try_cast("bigint")))
     ).withColumn("__t_isnum", is_numeric(raw))
     s = F.col("__t_s")
     parts = F.when(

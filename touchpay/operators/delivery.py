@@ -139,9 +139,16 @@ def _parsed_body():
     return F.try_parse_json(F.col("body"))
 
 
+def _error(path: str):
+    """Text under ``path`` in the body; also in an object that repeats a key, which does not
+    parse as a whole."""
+    lenient = F.when(_parsed_body().isNull() & F.col("body").rlike(r"^\s*\{"), F.get_json_object("body", path))
+    return F.coalesce(F.try_variant_get(_parsed_body(), path, "string"), lenient)
+
+
 def failed_condition():
     """Transport error, no or non-2xx status, or a JSON ``error`` that is not null."""
-    err = F.try_variant_get(_parsed_body(), "$.error", "string")
+    err = _error("$.error")
     return (
         F.col("transport_error").isNotNull()
         | F.col("http_status").isNull()
@@ -162,7 +169,6 @@ def _is_warning(x):
 def classify_responses(receipts: DataFrame) -> DataFrame:
     """Outcome of each receipt: 'failed' or 'sent', error details and warning counts."""
     failed = failed_condition()
-    parsed = _parsed_body()
     return receipts.select(
         "receipt_id",
         "run_id",
@@ -170,12 +176,12 @@ def classify_responses(receipts: DataFrame) -> DataFrame:
         "batch_no",
         "event_count",
         F.when(failed, F.lit("failed")).otherwise(F.lit("sent")).alias("outcome"),
-        F.when(failed, F.try_variant_get(parsed, "$.error.message", "string")).alias(
+        F.when(failed, _error("$.error.message")).alias(
             "error_message"
         ),
-        F.when(failed, F.try_variant_get(parsed, "$.error.code", "string")).alias("error_code"),
+        F.when(failed, _error("$.error.code")).alias("error_code"),
         F.when(
-            ~failed, F.coalesce(F.size(F.filter(_messages(), _is_warning)), F.lit(0))
+            ~failed, F.coalesce(F.array_size(F.filter(_messages(), _is_warning)), F.lit(0))
         ).otherwise(F.lit(0)).cast("int").alias("warnings"),
         F.when(failed, F.col("event_count")).otherwise(F.lit(0)).cast("int").alias("failed_events"),
     )

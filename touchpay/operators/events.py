@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,10 @@ def offline_event_rows(classified: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def web_event_record(flat: DataFrame) -> DataFrame:
+def web_event_record(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nest flat web events: hashes as one-element arrays under ``user_data``, value and
-    currency under ``custom_data``. A NULL field is left out of the sent JSON."""
+    currency under ``custom_data``. A NULL field is left out of the sent JSON. Columns named in
+    ``keep`` stay beside the record."""
 
     def one(c: str):
         return F.when(F.col(c).isNotNull(), F.array(F.col(c)))
@@ -95,10 +98,11 @@ def web_event_record(flat: DataFrame) -> DataFrame:
             F.col("fbp"),
         ).alias("user_data"),
         F.struct("currency", "value", "order_id").alias("custom_data"),
+        *keep,
     )
 
 
-def offline_event_record(flat: DataFrame) -> DataFrame:
+def offline_event_record(flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nest flat offline events: scalar hashes, IP and agent under ``match_keys``."""
     return flat.select(
         "line_no",
@@ -110,4 +114,5 @@ def offline_event_record(flat: DataFrame) -> DataFrame:
         F.struct("em", "ph", "zp", "client_ip_address", "client_user_agent").alias("match_keys"),
         "event_id",
         "action_source",
+        *keep,
     )

@@ -1,11 +1,8 @@
 """Identity stitching: accounts linked through shared browser ids.
 
-The graph's nodes are user ids and guest (browser) ids; each session with both is an
-edge. Components are found by iterative minimum-label propagation over the edge table
-with pointer jumping (a user's label takes its label's label), which needs a number of
-rounds logarithmic in the component diameter. Every round is a pair of joins and
-aggregations on the edge table, and the labels are checkpointed to the shared folder so
-the lineage stays one round deep.
+Each browser id links its users to the smallest of them, and the connected components of those
+links are the groups of accounts. Chains through any number of users and browsers are followed
+to their end.
 """
 
 from __future__ import annotations
@@ -13,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchpay.sources.storage import cut_lineage
-
-MAX_ROUNDS = 64
+from touchpay.operators.components import connected_components
 
 
 def account_edges(session_starts: DataFrame) -> DataFrame:
@@ -27,42 +22,18 @@ def account_edges(session_starts: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """(user_id, component_id): the smallest user id reachable through shared guests."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        guest_label = edges.join(labels, "user_id").groupBy("guest_id").agg(
-            F.min("label").alias("label")
-        )
-        via_guest = edges.join(guest_label, "guest_id").groupBy("user_id").agg(
-            F.min("label").alias("label")
-        )
-        step = via_guest.join(labels.withColumnRenamed("label", "old"), "user_id").select(
-            "user_id", F.least("label", "old").alias("label")
-        )
-        hop = step.alias("a").join(
-            step.select(F.col("user_id").alias("__u"), F.col("label").alias("__l")),
-            F.col("a.label") == F.col("__u"),
-            "left",
-        )
-        jumped = cut_lineage(
-            hop.select("user_id", F.least(F.col("label"), F.coalesce("__l", "label")).alias("label"))
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("guest_id").agg(F.min("user_id").alias("first"))
+    links = edges.join(first, "guest_id").select("user_id", "first")
+    return connected_components(links).toDF("user_id", "component_id")
 
 
-def stitched_accounts(session_starts: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def stitched_accounts(session_starts: DataFrame) -> DataFrame:
     """Per user with a shared-id edge: its component, and the component's user and guest
     counts."""
     edges = account_edges(session_starts)
-    labels = component_labels(edges, max_rounds)
+    labels = component_labels(edges)
     users = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("users"))
     guests = (
         edges.join(labels, "user_id")

@@ -47,7 +47,9 @@ def _scan(
     df: DataFrame, key: str, order: Sequence[str], value: str, out: str, unit: str, forward: bool
 ) -> DataFrame:
     """Shared body of ``previous_in_order`` (``forward=False``) and ``next_in_order``."""
-    d = df.withColumn(_B, _bucket(F.col(order[0]), unit))
+    # dealt out by key and bucket: rows that arrive partitioned by the key alone would else stay
+    # there, with all of a hot key in one task
+    d = df.withColumn(_B, _bucket(F.col(order[0]), unit)).repartition(key, _B)
     cur = F.struct(F.col(value).alias("v"))
     w = Window.partitionBy(key, _B).orderBy(*order)
     step = F.lead if forward else F.lag
@@ -137,7 +139,7 @@ def asof_last(
         r_struct.alias("__r"),
     ).filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
     order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(right_order) - 1)]
-    u = L.unionByName(R).withColumn(_B, _bucket(F.col("__t"), unit))
+    u = L.unionByName(R).withColumn(_B, _bucket(F.col("__t"), unit)).repartition("__k", _B)
     w = Window.partitionBy("__k", _B).orderBy(*order_cols)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     u = u.withColumn("__m", F.last("__r", ignorenulls=True).over(running)).withColumn(

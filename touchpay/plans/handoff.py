@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchpay.functions.times import epoch_of, to_datetime
 from touchpay.operators import attribution as A
 from touchpay.operators.batching import rank_in_order
-from touchpay.operators.delivery import AcceptingTransport
+from touchpay.operators.delivery import AcceptingTransport, Transport
 from touchpay.plans.defaults import AS_OF, LOOKBACK_DAYS, OFFLINE_DATASET, PLATFORM, WEB_DESTINATION
 from touchpay.plans.replay import replay
 from touchpay.sources.query import query_source
@@ -94,19 +94,23 @@ def _as_of_epoch(as_of, zone):
     return epoch_of(to_datetime(as_of).replace(tzinfo=zoneinfo.ZoneInfo(zone)))
 
 
-def extract_to_offline_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE) -> DataFrame:
+def extract_to_offline_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE,
+    transport: Transport | None = None,
+) -> DataFrame:
     """Offline replay of the attribution extract's payments."""
     rows = _numbered(extract_purchase_rows(spark, root, as_of, zone=zone))
-    run = replay(spark, rows, "offline62d", OFFLINE_DATASET, AcceptingTransport(),
+    run = replay(spark, rows, "offline62d", OFFLINE_DATASET, transport or AcceptingTransport(),
                  as_of_epoch=_as_of_epoch(as_of, zone), test=False)
     return run.events
 
 
-def extract_to_web_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE) -> DataFrame:
+def extract_to_web_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE,
+    transport: Transport | None = None,
+) -> DataFrame:
     """Web replay of the attribution extract's payments, with their click ids and landing
     URLs opening the attribution gate."""
     rows = _numbered(extract_purchase_rows(spark, root, as_of, zone=zone))
-    run = replay(spark, rows, "web7d", WEB_DESTINATION, AcceptingTransport(),
+    run = replay(spark, rows, "web7d", WEB_DESTINATION, transport or AcceptingTransport(),
                  as_of_epoch=_as_of_epoch(as_of, zone))
     return run.events
 
@@ -118,6 +122,7 @@ def replay_from_query(
     mode: str = "web7d",
     url: str | None = None,
     properties: dict[str, str] | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Replay the rows of the caller's SQL. Without ``url`` the statement runs on Spark's
     catalog, where the shop's tables under ``root`` are registered as views."""
@@ -126,7 +131,7 @@ def replay_from_query(
             read_table(spark, root, name).createOrReplaceTempView(name)
     rows = query_source(spark, sql, url, properties)
     dest = WEB_DESTINATION if mode == "web7d" else OFFLINE_DATASET
-    return replay(spark, rows, mode, dest, AcceptingTransport(), test=(mode == "web7d")).events
+    return replay(spark, rows, mode, dest, transport or AcceptingTransport(), test=(mode == "web7d")).events
 
 
 def deliver_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,13 +167,13 @@ def assign_batches(
 
 
 def _web_requests(events: DataFrame, destination: str, test: bool) -> DataFrame:
-    records = E.web_event_record(events).join(events.select("line_no", "batch_no"), "line_no")
+    records = E.web_event_record(events, keep=["batch_no"])
     record_cols = [c for c in records.columns if c not in ("line_no", "batch_no")]
     return B.web_request_bodies(B.batch_requests(records, record_cols), destination, test)
 
 
 def _offline_requests(events: DataFrame, upload_tag: str) -> DataFrame:
-    records = E.offline_event_record(events).join(events.select("line_no", "batch_no"), "line_no")
+    records = E.offline_event_record(events, keep=["batch_no"])
     record_cols = [c for c in records.columns if c not in ("line_no", "batch_no")]
     return B.offline_request_bodies(B.batch_requests(records, record_cols), upload_tag)
 
@@ -203,6 +204,14 @@ class ReplayRun:
     summary: DataFrame
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number for each row that has none, rising in reading order."""
+    named = P.fold_column_names(rows)
+    place = F.monotonically_increasing_id() + 1
+    given = F.coalesce(F.col("line_no").cast("bigint"), place) if "line_no" in named.columns else place
+    return named.withColumn("line_no", given)
+
+
 def replay(
     spark: SparkSession,
     rows: DataFrame,
@@ -218,13 +227,17 @@ def replay(
     senders: int = 1,
     pause: float = 0.25,
     api_version: str = "v20.0",
+    commit_every: int = 20,
 ) -> ReplayRun:
     """Replay purchase rows as conversion events and deliver them in batches.
 
     The kept events and their batch numbers are written to ``folder/events`` first, so
     delivery and the summary read one fixed copy. Each batch gets one receipt in
-    ``folder/receipts``. Re-running with the same ``folder`` resumes: batches that
-    already have a receipt are not posted again.
+    ``folder/receipts``, committed for every ``commit_every`` batches. Re-running with the same
+    ``folder`` resumes: batches that already have a receipt are not posted again. A run that
+    stops between posting and committing posts at most ``commit_every`` batches twice.
+
+    Rows without a ``line_no`` are numbered in the order in which they are read.
     """
     if mode not in P.MODES:
         raise ValueError(f"unknown replay mode {mode!r}")
@@ -237,7 +250,7 @@ def replay(
     # every row with its cleaned fields and skip reasons, written once: the summary and
     # the events read this copy, and skipped rows stay inspectable with their reason
     classified = write_table_once(
-        spark, P.classify_purchases(rows, as_of_epoch, strict), f"{folder}/classified"
+        spark, P.classify_purchases(_numbered(rows), as_of_epoch, strict), f"{folder}/classified"
     )
     flat = (
         E.web_event_rows(classified, destination)
@@ -255,9 +268,13 @@ def replay(
     if folder_has_data(spark, receipts_path):
         done = spark.read.parquet(receipts_path).select("batch_no")
         requests = requests.join(done, "batch_no", "left_anti")
-    D.deliver_batches(
-        requests, transport, run_id, mode, destination, api_version, batch_size, senders, pause
-    ).write.mode("append").parquet(receipts_path)
+    requests = write_table_once(spark, requests, f"{folder}/requests-{uuid.uuid4().hex}")
+    first, last = requests.agg(F.min("batch_no"), F.max("batch_no")).first()
+    for low in range(first or 0, (last or 0) + 1, commit_every):
+        group = requests.filter(F.col("batch_no").between(low, low + commit_every - 1))
+        D.deliver_batches(
+            group, transport, run_id, mode, destination, api_version, batch_size, senders, pause
+        ).write.mode("append").parquet(receipts_path)
     receipts = spark.read.parquet(receipts_path)
 
     summary = D.run_summary(classified, receipts, mode, test, int(time.time() - started))
