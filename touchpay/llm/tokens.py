@@ -39,13 +39,13 @@ from pyspark.sql import functions as F
 # Ids in a block, about; a longer document is a block of its own.
 BLOCK = 1 << 20
 # Texts encoded together.
-TEXTS = 2000
+TEXTS = 1000
 ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
 END = 0
 # Distinct words whose ids a worker remembers.
-MEMO = 1_500_000
+MEMO = 1_200_000
 
 SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
