@@ -27,6 +27,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -44,8 +45,8 @@ ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
 END = 0
-# Distinct words whose ids a worker remembers.
-MEMO = 1_200_000
+# Distinct words whose ids a worker remembers during a task, and from one task to the next.
+MEMO, KEPT = 900_000, 400_000
 
 SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
@@ -106,10 +107,14 @@ class Encoder:
                 low = high + 1
         self.known.update((p, self.known[a] + self.known[b]) for p, (a, b) in cut.items())
 
+    def forget(self) -> None:
+        """Keep the words met first, which are the commonest."""
+        self.known = dict(islice(self.known.items(), KEPT))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, the same as when encoded whole."""
         if len(self.known) > MEMO:
-            self.known.clear()
+            self.forget()
         odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), ODD).to_pylist()
         whole = [i for i, x in enumerate(odd) if x]
         found = dict(zip(whole, self._ids([texts[i] for i in whole]), strict=True))
@@ -231,6 +236,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
                         held, names, size, block = [], [], 0, block + 1
         if held:
             yield packed()
+        encoder.forget()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(blocks, SCHEMA).write.parquet(path)
