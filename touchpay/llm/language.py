@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BITS = 16
 # Characters hashed at once; bounds the memory of one step.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 MAX_LANGUAGES = 512
 
 
@@ -32,24 +32,34 @@ class LanguageModel:
     prior: np.ndarray
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first, last, buckets, starts): hashed trigrams of texts[first:last], each text's
-    beginning at its start. Texts are lower-cased and get a space on both ends."""
-    parts, first, size = [], 0, 0
+def _chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(owners, buckets, starts): hashed trigrams of stretches of text laid end to end, with the
+    place of the text that each stretch belongs to and where its trigrams begin. Texts are
+    lower-cased and get a space on both ends; only long ones take more than one stretch."""
+    parts, owners, size = [], [], 0
+
+    def hashed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum([len(p) // 4 for p in parts])
+        code = np.frombuffer(b"".join(parts) + bytes(8), np.uint32)
+        h = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77)
+        h += code[2:] * np.uint32(0xC2B2AE3D)
+        h ^= h >> np.uint32(15)
+        h *= np.uint32(0x27D4EB2F)
+        bucket = (h >> np.uint32(32 - BITS)).astype(np.int32)
+        bucket[ends - 1] = bucket[ends - 2] = 1 << BITS  # would reach into the next stretch
+        return np.array(owners), bucket, np.concatenate([[0], ends[:-1]])
+
     for i, text in enumerate(texts):
-        parts.append(f" {text.lower()} ".encode("utf-32-le", "replace"))
-        size += len(parts[-1]) // 4
-        if size >= CHUNK or i == len(texts) - 1:
-            ends = np.cumsum([len(p) // 4 for p in parts])
-            code = np.frombuffer(b"".join(parts) + bytes(8), np.uint32)
-            h = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77)
-            h += code[2:] * np.uint32(0xC2B2AE3D)
-            h ^= h >> np.uint32(15)
-            h *= np.uint32(0x27D4EB2F)
-            bucket = (h >> np.uint32(32 - BITS)).astype(np.int32)
-            bucket[ends - 1] = bucket[ends - 2] = 1 << BITS  # would reach into the next text
-            yield first, i + 1, bucket, np.concatenate([[0], ends[:-1]])
-            parts, first, size = [], i + 1, 0
+        padded = f" {text.lower()} "
+        for at in range(0, max(1, len(padded) - 2), CHUNK):
+            parts.append(padded[at : at + CHUNK + 2].encode("utf-32-le", "replace"))
+            owners.append(i)
+            size += len(parts[-1]) // 4
+            if size >= CHUNK:
+                yield hashed()
+                parts, owners, size = [], [], 0
+    if parts:
+        yield hashed()
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +67,7 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for lang, rows in frame.groupby("lang"):
             total = totals.setdefault(lang, np.zeros((1 << BITS) + 1, np.int64))
-            for _, _, bucket, _ in _chunks(rows["text"].tolist()):
+            for _, bucket, _ in _chunks(rows["text"].tolist()):
                 total += np.bincount(bucket, minlength=total.size)
     for lang, total in totals.items():
         used = np.flatnonzero(total[:-1])
@@ -101,13 +111,11 @@ def fit_languages(
 
 def score_languages(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest language's index and its posterior probability, per text."""
-    best, sure = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    for first, last, bucket, starts in _chunks(texts):
-        total = np.add.reduceat(model.weights[bucket], starts, axis=0, dtype=np.float64) + model.prior
-        top = total.max(axis=1)
-        best[first:last] = total.argmax(axis=1)
-        sure[first:last] = 1 / np.exp(total - top[:, None]).sum(axis=1)
-    return best, sure
+    total = np.tile(model.prior, (len(texts), 1))
+    for owners, bucket, starts in _chunks(texts):
+        np.add.at(total, owners, np.add.reduceat(model.weights[bucket], starts, axis=0, dtype=np.float64))
+    top = total.max(axis=1, keepdims=True, initial=-np.inf)
+    return total.argmax(axis=1), 1 / np.exp(total - top).sum(axis=1)
 
 
 def language_of(model: LanguageModel, text: Column, spark) -> Column:
