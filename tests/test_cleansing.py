@@ -195,3 +195,25 @@ def test_campaign_tags_need_valid_json_and_keep_digits(spark):
     d = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, query_parameters string")
     got = [r.ad_id for r in with_campaign_fields(d).orderBy("i").collect()]
     assert got == [None, "1.50", "1e3", "1.50", None, None]
+
+
+def test_undelivered_paid_orders(spark, tmp_path):
+    import datetime as dt
+
+    from touchpay.plans.quality import undelivered_paid_orders
+
+    paid = dt.datetime(2024, 1, 30, 12)
+    old = dt.datetime(2023, 10, 1)
+    # orders: 1 delivered, 2 skipped, 3 never exported (paid twice), 4 exported under another text,
+    # 5 first paid too early, 6 a test payment
+    payments = [(1, paid, 0), (2, paid, 0), (3, paid, 0), (3, paid, 0), (4, paid, 0), (5, old, 0), (5, paid, 0), (6, paid, 1)]
+    spark.createDataFrame(
+        [(o, t, test, 1, "storefront") for o, t, test in payments],
+        "order_id bigint, payment_created_at_pt timestamp_ntz, is_test_flag int, payment_status_inclusion_flag int, platform string",
+    ).write.parquet(f"{tmp_path}/payments.parquet")
+    changes = [{"order_id": " 1 "}, {"order_id": "1", "value": "0"}, {"order_id": "2", "value": "0"}, {"order_id": "2", "value": "x"}, {"order_id": "004"}]
+    rows_frame(spark, changes).write.parquet(f"{tmp_path}/purchase_rows.parquet")
+    found = undelivered_paid_orders(spark, str(tmp_path), "2024-01-31 00:00:00", AS_OF).orderBy("order_id").collect()
+    assert [(r.order_id, r.export_rows, r.status, len(r.reasons)) for r in found] == [
+        (2, 2, "skipped", 1), (3, 0, "not_exported", 0), (4, 0, "not_exported", 0),
+    ]

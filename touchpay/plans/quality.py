@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from touchpay.functions.campaign import KEY_FIELDS, field, parse_params
 from touchpay.functions.hashing import order_key
 from touchpay.functions.times import hours_between
+from touchpay.operators.attribution import eligible_payments, lookback_bounds, ntz
+from touchpay.operators.purchases import classify_purchases
+from touchpay.plans.defaults import AS_OF, AS_OF_EPOCH, PLATFORM
 from touchpay.sources.tables import read_table
 
 
@@ -21,6 +24,37 @@ def late_payment_arrivals(spark: SparkSession, root: str, hours: float = 24.0) -
     ).filter(F.col("delay_hours") > hours)
 
 
+def undelivered_paid_orders(
+    spark: SparkSession, root: str, as_of=AS_OF, as_of_epoch: int = AS_OF_EPOCH, days: int = 62
+) -> DataFrame:
+    """Orders first paid in the last ``days`` days for which the offline replay has no event:
+    they were never exported, or every exported row was skipped, with the reasons."""
+    first, last = lookback_bounds(as_of, days)
+    paid = (
+        eligible_payments(read_table(spark, root, "payments"), PLATFORM)
+        .groupBy("order_id")
+        .agg(F.min("payment_created_at_pt").alias("paid_at"))
+        .filter(F.col("paid_at").between(ntz(first), ntz(last)))
+    )
+    exported = (
+        classify_purchases(read_table(spark, root, "purchase_rows"), as_of_epoch)
+        .groupBy("oid")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("offline_reason").isNull()).alias("kept"),
+            F.sort_array(F.collect_set("offline_reason")).alias("why"),
+        )
+    )
+    found = paid.join(exported, F.col("order_id").cast("string") == F.col("oid"), "left")
+    return found.filter(F.coalesce("kept", F.lit(0)) == 0).select(
+        "order_id",
+        "paid_at",
+        F.coalesce("rows", F.lit(0)).alias("export_rows"),
+        F.when(F.col("rows").isNull(), "not_exported").otherwise("skipped").alias("status"),
+        F.coalesce("why", F.array().cast("array<string>")).alias("reasons"),
+    )
+
+
 # The columns two copies of one payment share; payment_id and loaded_at differ.
 PAYMENT_CONTENT = (
     "user_id", "order_id", "email", "payment_created_at_pt", "payment_amount", "currency",
