@@ -130,6 +130,21 @@ def test_contamination(spark, odd_rows):
     assert without_contamination(odd_rows, items.limit(0)).count() == 7
 
 
+def test_contamination_by_short_items(spark):
+    question, answer = prose(11, 12), "ninety two"
+    pairs = spark.createDataFrame([(1, question, answer), (2, "who won", "nobody did"), (3, prose(12, 9), prose(13, 9))], "item_id bigint, question string, answer string")
+    rows = docs(spark, [
+        (1, f"{prose(1, 200)} {question}? Answer: {answer}. {prose(2, 200)}"),
+        (2, f"{prose(3, 200)} {question}? Answer: two, not ninety. {prose(4, 200)}"),
+        (3, f"{prose(5, 200)} Who won? Answer: nobody did. {prose(6, 200)}"),
+        (4, f"{prose(7, 200)} {prose(12, 9)} Answer {prose(13, 9)} {prose(8, 200)}"),
+    ])
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in contaminated_documents(rows, pairs).collect()) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)]
+    texts = spark.createDataFrame([(1, prose(14, 7)), (2, prose(15, 3))], "item_id bigint, text string")
+    rows = docs(spark, [(i, f"{prose(1, 200)} {x} {prose(2, 200)}") for i, x in enumerate([prose(14, 7), prose(15, 3), " ".join(prose(15, 3).split()[::-1])])])
+    assert sorted((r.doc_id, r.item_id) for r in contaminated_documents(rows, texts).collect()) == [(0, 1), (1, 2)]
+
+
 def test_mix_uses_every_document_and_meets_the_limit(spark, odd_rows):
     rows = docs(spark, [(i, prose(i, 20), "x", "big" if i < 400 else "small" if i < 440 else None) for i in range(450)])
     mix = plan_mix(rows, max_passes=3.0)

@@ -6,7 +6,9 @@ document is cut into overlapping passages of 128 words, each queried against the
 Blocks of entries keep the largest weight of every term (block-max WAND): a passage whose
 summed bounds stay below the threshold everywhere is done, and only blocks that may reach it
 are scored. Retrieved items are verified by the share of their five-word shingles that the
-document holds, over the whole item and over its question and its answer.
+document holds, over the whole item and over its question and its answer. A part of fewer
+words counts as one shingle of its own length. Other words may stand between a question and
+its answer, so no shingle spans the two.
 
 Items are indexed in blocks of bounded size; a larger benchmark takes more passes, not a
 larger index.
@@ -44,20 +46,25 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").lower().encode("utf-8", "replace"))
 
 
-def shingles(words: list[bytes]) -> set[bytes]:
-    """Five-word shingles; a shorter text is one shingle, an empty one none."""
-    if len(words) <= SHINGLE:
-        return {b" ".join(words)} if words else set()
-    return {b" ".join(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}
+def shingles(words: list[bytes], size: int) -> set[bytes]:
+    """All runs of ``size`` consecutive words."""
+    return {b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def part_shingles(words: list[bytes]) -> tuple[int, set[bytes]]:
+    """(size, shingles) of a part of an item: five words each, or all of a shorter part's."""
+    size = max(1, min(SHINGLE, len(words)))
+    return size, shingles(words, size)
 
 
 class ItemIndex:
     """BM25 inverted index with the largest weight of each term per block of entries.
 
-    ``items`` holds (item_id, question, answer). Items without words are never found.
+    ``items`` holds (item_id, question, answer); ``joined`` tells that the two are halves of
+    one text, whose shingles then span them. Items without words are never found.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], joined: bool = False):
         self.items = []
         entries: list[tuple[int, Counter]] = []
         for item_id, question, answer in items:
@@ -66,7 +73,8 @@ class ItemIndex:
                 continue
             for at in range(0, len(q + a), ENTRY):
                 entries.append((len(self.items), Counter((q + a)[at : at + ENTRY])))
-            self.items.append((item_id, shingles(q + a), shingles(q), shingles(a)))
+            parts = [part_shingles(q), part_shingles(a)]
+            self.items.append((item_id, [part_shingles(q + a)] if joined else parts, parts))
         self.item_of = np.array([i for i, _ in entries], np.int64)
         spread = Counter(w for _, c in entries for w in c)
         mean = sum(c.total() for _, c in entries) / max(1, len(entries))
@@ -127,12 +135,21 @@ class ItemIndex:
             best[item] = max(best[item], score)
         if not best:
             return []
-        have, found = shingles(words), []
+        have: dict[int, set[bytes]] = {}
+
+        def share(parts: list[tuple[int, set[bytes]]]) -> float:
+            for size, _ in parts:
+                if size not in have:
+                    have[size] = shingles(words, size)
+            total = sum(len(p) for _, p in parts)
+            return sum(len(p & have[size]) for size, p in parts) / total if total else 1.0
+
+        found = []
         for item, score in sorted(best.items()):
-            item_id, *parts = self.items[item]
-            shares = [len(p & have) / len(p) if p else 1.0 for p in parts]
-            if shares[0] >= overlap and min(shares[1:]) >= part:
-                found.append({"item_id": item_id, "score": score, "overlap": shares[0]})
+            item_id, whole, parts = self.items[item]
+            held = share(whole)
+            if held >= overlap and min(share([p]) for p in parts) >= part:
+                found.append({"item_id": item_id, "score": score, "overlap": held})
         return found
 
 
@@ -150,7 +167,8 @@ def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
     blocks = max(1, -(-size[0] // ITEMS), -(-(size[1] or 0) // TEXT))
     for block in range(blocks):
         part = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)) == block).collect()
-        yield ItemIndex([(r[0], r[1] or "", r[2] or "") if split else (r[0], *_halves(r[1] or "")) for r in part])
+        texts = [(r[0], r[1] or "", r[2] or "") if split else (r[0], *_halves(r[1] or "")) for r in part]
+        yield ItemIndex(texts, joined=not split)
 
 
 def contamination_of(
