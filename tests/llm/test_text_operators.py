@@ -170,3 +170,13 @@ def test_ngram_scores(spark, odd_rows):
     assert odd_rows.select(score_of(model, F.col("text"), spark)).count() == 7
     nothing = fit_ngrams(odd_rows.limit(0))
     assert new.select(score_of(nothing, F.col("text"), spark)).count() == 3
+
+
+def test_ngrams_know_pairs_seen_once(spark):
+    model = fit_ngrams(docs(spark, [(1, "one two three four")]))
+    new = docs(spark, [(1, "one two three four"), (2, "four three two one")])
+    a, b = (r.f for r in new.select("doc_id", score_of(model, F.col("text"), spark).alias("f")).orderBy("doc_id").collect())
+    assert np.isclose(a.base_score, b.base_score)
+    # each word follows the one before it in the only text: 0.25 + 0.75 * 2 / 11
+    assert np.isclose(a.score, 5 * np.log10(0.25 + 0.75 * 2 / 11), atol=0.1)
+    assert np.isclose(b.score, 5 * np.log10(0.75 * 2 / 11), atol=0.1)

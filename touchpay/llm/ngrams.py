@@ -3,14 +3,14 @@
 Words are 63-bit hashes. The model is cut into shards by the first word of a pair; each shard
 is a trie of two levels in files of a shared folder:
 
-* the first level holds the sorted words, with their exact counts and the weight that their
-  unlisted successors share;
+* the first level holds the sorted words, with their exact counts and the weight that is left
+  for successors they were never seen with;
 * the second level holds the successors of each word, placed relative to it, so that the high
   bits are monotone pointers from a word to its successors and a lookup is a successor search
   inside its range. Each has an eight-bit code of its discounted probability.
 
-Pairs seen once are left to the shared weight, which goes to the one-word probabilities. Tasks
-map the files into memory and look up all words of a batch at once.
+Every pair is listed, also one seen once. The weight left over goes to the one-word
+probabilities. Tasks map the files into memory and look up all words of a batch at once.
 """
 
 from __future__ import annotations
@@ -32,10 +32,8 @@ from touchpay.llm import eliasfano
 from touchpay.sources.storage import new_folder
 
 DISCOUNT = 0.75
-# A pair is listed from so many occurrences on.
-LISTED = 2
-# Entries of a shard, about.
-SHARD = 4_000_000
+# Characters of text to a shard, about; it has at most half as many pairs, mostly far fewer.
+SHARD = 32_000_000
 # Words looked up together.
 AT_ONCE = 500_000
 # Steps of a probability code: a code of k stands for 10 ** (-k / STEPS).
@@ -92,16 +90,14 @@ class NgramModel:
 
 
 def _write_shard(path: str, shard: int, shift: int, rows: pd.DataFrame) -> dict:
-    """Write one shard to a new folder. ``rows``: context, word (-1: unlisted ones), n."""
+    """Write one shard to a new folder. ``rows``: context, word, n; sorted, each pair once."""
     context, n = rows["context"].to_numpy(), rows["n"].to_numpy()
     first = np.flatnonzero(np.diff(context, prepend=-1))
     count = np.add.reduceat(n, first)
     node = np.repeat(np.arange(len(first)), np.diff(first, append=len(context)))
-    word = rows["word"].to_numpy()
-    listed = np.flatnonzero(word >= 0)
-    share = (n[listed] - DISCOUNT) / count[node[listed]]
-    rest = np.clip(1 - np.bincount(node[listed], share, minlength=len(first)), 1e-9, 1)
-    place = (node[listed].astype(np.uint64) << np.uint64(32)) | word[listed].astype(np.uint64)
+    share = (n - DISCOUNT) / count[node]
+    rest = DISCOUNT * np.diff(first, append=len(context)) / count
+    place = (node.astype(np.uint64) << np.uint64(32)) | rows["word"].to_numpy().astype(np.uint64)
     arrays = {
         "count": count,
         "rest": _code(rest),
@@ -129,13 +125,10 @@ def fit_ngrams(texts: DataFrame) -> NgramModel:
     folder. A NULL or empty text is an end mark alone."""
     spark = texts.sparkSession
     path = new_folder(spark, "ngrams")
-    pairs = texts.select("text").mapInPandas(_count_pairs, "context long, word long, n long")
-    pairs = pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
-    merged = F.when(F.col("n") >= LISTED, F.col("word")).otherwise(-1).alias("word")
-    pairs.select("context", merged, "n").groupBy("context", "word").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    bits = (counts.count() // SHARD).bit_length()
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = (size // SHARD).bit_length()
     shift = 63 - bits
+    pairs = texts.select("text").mapInPandas(_count_pairs, "context long, word long, n long")
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -149,8 +142,10 @@ def fit_ngrams(texts: DataFrame) -> NgramModel:
             yield pd.DataFrame([_write_shard(path, int(held[0]["shard"].iat[0]), shift, pd.concat(held))])
 
     shards = (
-        counts.withColumn("shard", F.shiftright("context", shift).cast("int"))
+        pairs.withColumn("shard", F.shiftright("context", shift).cast("int"))
         .repartition(1 << bits, "shard")
+        .groupBy("shard", "context", "word")
+        .agg(F.sum("n").alias("n"))
         .sortWithinPartitions("shard", "context", "word")
         .mapInPandas(build, "shard int, folder string, tokens long, words long")
         .collect()
