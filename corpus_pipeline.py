@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpay.llm.contamination import without_contamination
-from touchpay.llm.language import UNDETERMINED, fit_languages, language_of
+from touchpay.llm.language import UNDETERMINED, fit_languages, has_letter, language_of
 from touchpay.llm.mixing import draw_mix, plan_mix
 from touchpay.llm.queries import tokenized
 from touchpay.llm.simhash import without_near_duplicates
@@ -19,9 +19,14 @@ from touchpay.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
-    found = language_of(fit_languages(docs), docs["text"], spark)
-    return docs.filter(found["lang"] != UNDETERMINED)
+    """Keep documents whose language can be told; those without any letter go.
+
+    If no document names its language, none can be learned, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(has_letter(docs["text"]))
+    return docs.filter(language_of(model, docs["text"], spark)["lang"] != UNDETERMINED)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

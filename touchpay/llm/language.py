@@ -118,6 +118,11 @@ def score_languages(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray,
     return total.argmax(axis=1), 1 / np.exp(total - top).sum(axis=1)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any alphabet; NULL for a NULL text."""
+    return text.rlike(r"\p{L}")
+
+
 def language_of(model: LanguageModel, text: Column, spark) -> Column:
     """A struct (``lang``, ``score``) for a text column.
 
@@ -136,4 +141,4 @@ def language_of(model: LanguageModel, text: Column, spark) -> Column:
             best, sure = score_languages(known, batch.fillna("").tolist())
             yield pd.DataFrame({"lang": [known.languages[i] for i in best], "score": sure})
 
-    return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)
+    return F.when(has_letter(text), predict(text)).otherwise(nothing)
