@@ -1,9 +1,9 @@
 """Signature rules for licence notices.
 
-One rule a line: label, level, keyword and regular expression, separated by ``|`` with the
+One rule a line: label, level, keywords and regular expression, separated by ``|`` with the
 expression last. Expressions see lower-case words separated by single spaces, so "Version 2.0"
-reads ``version 2 0``. The keyword is a word that every match contains. Level 1 names a licence
-and its version, level 2 a licence family, level 3 is a general clue.
+reads ``version 2 0``. Every match contains one of the keywords, separated by commas, as a whole
+word. Level 1 names a licence and its version, level 2 a licence family, level 3 is a general clue.
 """
 
 PHRASES = {
@@ -45,11 +45,11 @@ bsd|3|redistributions|redistributions in binary form must reproduce the above co
 bsd|3|endorse|may be used to endorse or promote products derived from this software
 isc|1|isc|isc licen[sc]e
 isc|1|fee|permission to use copy modify and or distribute this software for any purpose with or without fee
-gpl-3.0|1|gpl|gpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
+gpl-3.0|1|gpl,gpl3,gplv,gplversion|gpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
 gpl-3.0|1|gplv3|gplv3
 gpl-3.0|1|general|gnu general public licen[sc]e version 3(?: or (?:any )?later)?
 gpl-3.0|1|general|general public licen[sc]e (?:version |v )3
-gpl-2.0|1|gpl|gpl ?(?:version |v )?2(?: 0)?(?: or later| only)?
+gpl-2.0|1|gpl,gpl2,gplv,gplversion|gpl ?(?:version |v )?2(?: 0)?(?: or later| only)?
 gpl-2.0|1|gplv2|gplv2
 gpl-2.0|1|general|gnu general public licen[sc]e version 2(?: or (?:any )?later)?
 gpl-2.0|1|general|general public licen[sc]e (?:version |v )2
@@ -59,16 +59,16 @@ gpl|2|gnu|gnu general public licen[sc]e
 gpl|3|gpl|licen[sc]ed? under (?:the )?gpl
 gpl|3|fsf|published by the fsf
 gpl|3|foundation|published by the free software foundation
-lgpl-3.0|1|lgpl|lgpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
+lgpl-3.0|1|lgpl,lgpl3,lgplv,lgplversion|lgpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
 lgpl-3.0|1|lgplv3|lgplv3
 lgpl-3.0|1|lesser|gnu lesser general public licen[sc]e version 3
-lgpl-2.1|1|lgpl|lgpl ?(?:version |v )?2 1(?: or later| only)?
+lgpl-2.1|1|lgpl,lgpl2,lgplv,lgplversion|lgpl ?(?:version |v )?2 1(?: or later| only)?
 lgpl-2.1|1|lesser|gnu lesser general public licen[sc]e version 2 1
-lgpl-2.0|1|lgpl|lgpl ?(?:version |v )?2 0(?: or later| only)?
+lgpl-2.0|1|lgpl,lgpl2,lgplv,lgplversion|lgpl ?(?:version |v )?2 0(?: or later| only)?
 lgpl-2.0|1|library|gnu library general public licen[sc]e(?: version 2)?
 lgpl|2|lesser|(?:gnu )?lesser general public licen[sc]e
 lgpl|2|lgpl|gnu lgpl
-agpl-3.0|1|agpl|agpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
+agpl-3.0|1|agpl,agpl3,agplv,agplversion|agpl ?(?:version |v )?3(?: 0)?(?: or later| only)?
 agpl-3.0|1|agplv3|agplv3
 agpl-3.0|1|affero|gnu affero general public licen[sc]e version 3
 agpl|2|affero|(?:gnu )?affero general public licen[sc]e
@@ -186,8 +186,8 @@ cc-by-4.0|1|cc|cc by 4 0
 cc-by-3.0|1|cc|cc by 3 0
 cc-by-2.5|1|cc|cc by 2 5
 cc-by-2.0|1|cc|cc by 2 0
-cc-by-nc-nd|2|noderivatives|(?:creative commons )?attribution non ?commercial no ?derivatives
-cc-by-nc-nd|2|noderivs|(?:creative commons )?attribution non ?commercial no ?derivs
+cc-by-nc-nd|2|noderivatives,derivatives|(?:creative commons )?attribution non ?commercial no ?derivatives
+cc-by-nc-nd|2|noderivs,derivs|(?:creative commons )?attribution non ?commercial no ?derivs
 cc-by-nc-sa|2|sharealike|(?:creative commons )?attribution non ?commercial sharealike
 cc-by-nc-sa|2|share|(?:creative commons )?attribution non ?commercial share alike
 cc-by-sa|2|sharealike|(?:creative commons )?attribution sharealike
@@ -214,7 +214,7 @@ ogl|2|government|open government licen[sc]e
 cdla-permissive-2.0|1|cdla|cdla permissive 2 0
 cdla-sharing-1.0|1|cdla|cdla sharing 1 0
 cdla|2|community|community data licen[sc]e agreement
-openrail|2|openrail|(?:creativeml )?open ?rail(?: m)?
+openrail|2|openrail,rail|(?:creativeml )?open ?rail(?: m)?
 openrail|2|responsible|responsible ai licen[sc]e
 llama|2|llama|llama \d? ?community licen[sc]e
 public-domain|2|domain|(?:released|placed|dedicated) (?:in|into|to) the public domain

@@ -33,7 +33,11 @@ LEVELS = tuple(STRENGTH)
 
 def _rules(spark) -> DataFrame:
     rows = [(i, *line.split("|", 3)) for i, line in enumerate(RULES.strip().splitlines(), 1)]
-    rules = [(i, label, int(level), word, f"(?<= ){regex}(?= )", False) for i, label, level, word, regex in rows]
+    # a rule stands once for each of its keywords
+    rules = [
+        (i, label, int(level), word, f"(?<= ){regex}(?= )", False)
+        for i, label, level, words, regex in rows for word in words.split(",")
+    ]
     # a phrase's keyword is its first word
     rules += [(-i, label, 2, p.split()[0], f"(?<= ){p}(?= )", True) for i, (p, label) in enumerate(PHRASES.items(), 1)]
     return spark.createDataFrame(rules, "rule int, label string, level int, keyword string, regex string, phrase boolean")
