@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from touchpay.llm.chat import format_conversations, parse_conversations, unescape
 from touchpay.llm.eliasfano import encode, find
-from touchpay.llm.tokens import read_token_shards, write_token_shards
+from touchpay.llm.tokens import read_token_ids, read_token_shards, write_token_shards
 from touchpay.llm.vectors import near_vectors
 
 
@@ -44,6 +44,13 @@ def test_token_shards_match_the_library(spark, tmp_path):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+    texts = {i: text for i, text in rows if i is not None}
+    some = [i for i in texts if [x for x, _ in rows].count(i) == 1][::3]
+    chosen = read_token_ids(spark, str(tmp_path / "ids"), [*some, -5]).collect()
+    assert sorted(r.doc_id for r in chosen) == sorted(some) and some
+    for r in chosen:
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*whole.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0]
+    assert read_token_ids(spark, str(tmp_path / "ids"), []).count() == 0
     write_token_shards(spark.createDataFrame([], "doc_id bigint, text string"), path, str(tmp_path / "none"))
     assert read_token_shards(spark, str(tmp_path / "none")).count() == 0
 

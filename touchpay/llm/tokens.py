@@ -24,9 +24,8 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import islice
 
 import numpy as np
@@ -242,30 +241,64 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     ordered.mapInPandas(blocks, SCHEMA).write.parquet(path)
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of a written folder: ``doc_id``, ``start`` (ids of all documents before
-    it), ``n_tokens`` (with the end id) and ``ids_crc32`` over its ids as little-endian
-    unsigned 32-bit integers."""
+def expand(symbols: np.ndarray, base: int, pairs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The token ids of a stretch of symbols; only the nonterminals it holds are expanded.
+
+    ``pairs`` has a row and ``lengths`` the number of ids per nonterminal."""
+    sizes = np.concatenate([np.ones(base, np.int64), lengths])
+    size = sizes[symbols]
+    ids, at = np.empty(size.sum(), np.uint32), np.cumsum(size) - size
+    while symbols.size:
+        inner = symbols >= base
+        ids[at[~inner]] = symbols[~inner]
+        both, at = pairs[symbols[inner].astype(np.int64) - base], at[inner]
+        symbols, at = both.T.ravel(), np.concatenate([at, at + sizes[both[:, 0]]])
+    return ids
+
+
+def read_token_ids(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+    """The token ids of the documents ``doc_ids`` of a written folder, by default of all.
+
+    Columns: ``shard``, ``block``, ``doc_id``, ``at`` (ids before the document in its block),
+    ``n_tokens`` (with the end id) and ``ids``, little-endian unsigned 32-bit integers. Blocks
+    without a chosen document are passed over, and in the others only the chosen are decoded.
+    """
+    chosen = None if doc_ids is None else set(doc_ids)
 
     def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                symbols = np.frombuffer(row.symbols, f"<u{row.width}")
-                table = expansions(row.base, np.array(row.pairs).reshape(-1, 2).tolist())
-                ids = decode(symbols, table)
-                ends = np.cumsum(table[2][symbols])[np.asarray(row.ends) - 1]
-                starts = np.concatenate([[0], ends[:-1]])
+                symbols, names = np.frombuffer(row.symbols, f"<u{row.width}"), pd.array(row.doc_ids, "Int64")
+                pairs, lengths = np.asarray(row.pairs, np.int64).reshape(-1, 2), np.asarray(row.lengths, np.int64)
+                high = np.asarray(row.ends, np.int64)
+                low = np.concatenate([[0], high[:-1]])
+                size = np.add.reduceat(np.concatenate([np.ones(row.base, np.int64), lengths])[symbols], low)
+                at = np.cumsum(size) - size
+                if chosen is not None:
+                    pick = np.array([x in chosen for x in names.to_numpy(object, na_value=None)])
+                    names, size, at = names[pick], size[pick], at[pick]
+                    symbols = np.concatenate([symbols[:0], *(symbols[a:b] for a, b in zip(low[pick], high[pick], strict=True))])
+                raw, ends = expand(symbols, row.base, pairs, lengths).astype("<u4").tobytes(), np.cumsum(size) * 4
                 yield pd.DataFrame({
-                    "shard": row.shard, "block": row.block, "doc_id": pd.array(row.doc_ids, "Int64"), "at": starts,
-                    "n_tokens": ends - starts,
-                    "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends, strict=True)],
+                    "shard": row.shard, "block": row.block, "doc_id": names, "at": at, "n_tokens": size,
+                    "ids": [raw[b - 4 * n : b] for b, n in zip(ends.tolist(), size.tolist(), strict=True)],
                 })
 
+    stored = spark.read.schema(SCHEMA).parquet(path)
+    if chosen is not None:
+        stored = stored.filter(F.arrays_overlap("doc_ids", F.lit(sorted(chosen)).cast("array<long>")))
+    return stored.mapInPandas(documents, "shard int, block int, doc_id long, at long, n_tokens long, ids binary")
+
+
+def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of a written folder: ``doc_id``, ``start`` (ids of all documents before
+    it), ``n_tokens`` (with the end id) and ``ids_crc32`` over its ids as little-endian
+    unsigned 32-bit integers."""
     stored = spark.read.schema(SCHEMA).parquet(path)
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("ahead"))
     inner = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     places = stored.select("shard", "block", F.coalesce(inner, F.lit(0)).alias("inner")).join(shards, "shard")
-    kind = "shard int, block int, doc_id long, at long, n_tokens long, ids_crc32 long"
-    found = stored.mapInPandas(documents, kind).join(places, ["shard", "block"])
+    found = read_token_ids(spark, path).select("shard", "block", "doc_id", "at", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    found = found.join(places, ["shard", "block"])
     return found.select("doc_id", (F.col("ahead") + F.col("inner") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
