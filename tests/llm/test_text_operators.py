@@ -119,6 +119,13 @@ def test_simhash_groups_match_all_pairs(spark, odd_rows):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5]
 
 
+def test_one_document_of_each_group_stays(spark):
+    one, two, three = prose(21, 50), prose(22, 50), prose(23, 50)
+    rows = docs(spark, [(None, one), (None, one), (7, two), (7, three), (None, three), (8, two)])
+    kept = without_near_duplicates(rows).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (7, two), (7, three)])
+
+
 def test_contamination(spark, odd_rows):
     item, other = prose(7, 40), prose(8, 90)
     items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "")], "item_id bigint, text string")

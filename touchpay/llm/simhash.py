@@ -134,6 +134,14 @@ def fingerprint_links(prints: DataFrame, bits: int = 3, longest: int = LIST) ->
     return every.filter(F.size("members") > 1).distinct().mapInPandas(verify, "a long, b long").distinct()
 
 
+def _rooted(prints: DataFrame, bits: int) -> DataFrame:
+    """``prints`` (one row per ``fp``) with the ``root`` that all of a group share."""
+    groups = connected_components(fingerprint_links(prints, bits))
+    return prints.join(groups.toDF("fp", "root"), "fp", "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) per row of ``docs`` (``doc_id``, ``text``).
 
@@ -143,10 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
     """
     rows = cut_lineage(docs.select("doc_id", fingerprint_of(F.col("text"), words).alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(fingerprint_links(prints, bits))
-    named = prints.join(groups.toDF("fp", "root"), "fp", "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root")
-    )
+    named = _rooted(prints, bits)
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(
@@ -155,13 +160,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id;
-    all columns are kept.
+    """``docs`` with one document of each near-duplicate group; all columns are kept.
 
-    Rows that repeat an id count as one document. Rows without an id are all kept: they
-    cannot be told apart.
+    The one with the smallest id stays, one without an id only if no other has any; of texts
+    that share the id, the one with the smallest hash.
     """
-    named = docs.filter("doc_id IS NOT NULL")
-    first = near_duplicates(named, words, bits).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id IS NULL"))
+    digest = F.xxhash64("doc_id", "text")
+    rows = cut_lineage(docs.select("doc_id", digest.alias("digest"), fingerprint_of(F.col("text"), words).alias("fp")))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    named = _rooted(rows.groupBy("fp").agg(F.min(rank).alias("first")), bits)
+    first = named.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("first_digest")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (digest == F.col("first_digest"))
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
