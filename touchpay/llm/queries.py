@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from touchpay.llm.chat import format_conversations, parse_conversations, unescape
 from touchpay.llm.contamination import contaminated_documents
+from touchpay.llm.digests import digests_in_order
 from touchpay.llm.language import fit_languages, language_of
 from touchpay.llm.licenses import scan_licenses
 from touchpay.llm.mixing import draw_mix, plan_mix
 from touchpay.llm.ngrams import fit_ngrams, score_of
+from touchpay.llm.repair import repair_conversations
+from touchpay.llm.sharding import assign_shards
 from touchpay.llm.simhash import near_duplicates
 from touchpay.llm.tokens import read_token_shards, write_token_shards
 from touchpay.llm.toxicity import fit_toxicity, toxicity_of
@@ -115,3 +118,24 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_vectors(read_table(spark, root, "embeddings"), cosine=0.98)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document: 40 contiguous ones of nearly equal size."""
+    placed = assign_shards(read_table(spark, root, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations``, with a digest of the repaired turns.
+
+    Conversations without any turn have no faults and cost nothing."""
+    plans, repaired = repair_conversations(turns)
+    said = repaired.withColumn("line", F.concat("role", F.lit(":"), "text"))
+    digests = digests_in_order(said, "conv_id", ["place"], "line", "\n").withColumnRenamed("sha256", "repaired_sha256")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = plans.select("conv_id", *counts, F.array_join("edits.edit", "").alias("audit"))
+    joined = conversations.select("conv_id").distinct().join(found, "conv_id", "left").join(digests, "conv_id", "left")
+    return joined.fillna(0, counts).fillna("", ["audit"]).withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
