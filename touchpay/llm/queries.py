@@ -18,9 +18,9 @@ from touchpay.llm.repair import repair_conversations
 from touchpay.llm.sharding import assign_shards
 from touchpay.llm.simhash import near_duplicates
 from touchpay.llm.tokens import read_token_shards, write_token_shards
-from touchpay.llm.toxicity import fit_toxicity, toxicity_of
+from touchpay.llm.toxicity import draw_labels, fit_toxicity, toxicity_of
 from touchpay.llm.vectors import near_vectors
-from touchpay.sources.storage import new_folder
+from touchpay.sources.storage import cut_lineage, new_folder
 from touchpay.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -44,9 +44,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four folds of five."""
     docs = read_table(spark, root, "documents")
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
-    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id")
-    model = fit_toxicity(known)
+    labels = read_table(spark, root, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # only the drawn documents' texts are fetched, once
+    model = fit_toxicity(cut_lineage(docs.select("doc_id", "text").join(F.broadcast(draw_labels(labels)), "doc_id")))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(model, F.col("text"), spark).alias("found"))
     return found.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.spans"

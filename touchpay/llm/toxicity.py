@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
-# Lexicon entries kept, by evidence; bounds what is sent to every task.
-LEXICON = 50_000
 # Least log-likelihood ratio of a lexicon entry: one by chance in some billions of features.
 LEAST_G = 40.0
 # Distinct words whose evidence a task remembers.
@@ -133,6 +131,15 @@ def _feature_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"feature": seen, "clean": [counts[0][f] for f in seen], "toxic": [counts[1][f] for f in seen]})
 
 
+def draw_labels(labels: DataFrame, key: str = "doc_id", per_label: int = 4000) -> DataFrame:
+    """At most about ``per_label`` rows of each label of ``labels`` (``key``, ``toxic``), chosen by a
+    hash of the id; few enough to send to every task that reads the texts."""
+    known = labels.select(key, F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    draw = F.pmod(F.xxhash64(F.lit("labels"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    return known.filter(draw * F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0)) < per_label)
+
+
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id", per_label: int = 4000, sequences: int = 200) -> ToxicityModel | None:
     """Learn from ``labelled`` rows (``text``, ``toxic`` 0 or 1, and the id column ``key``).
 
@@ -171,8 +178,6 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", per_label: int = 4000
         .filter(2 * (part(t, share) + part(c, 1 - share)) >= LEAST_G)
         .select("feature", "toxic", F.log((t + 0.5) / (c + 0.5) * (have[0] / have[1])).alias("odds"))
         .filter("odds >= 3")
-        .orderBy(F.desc("odds"), "feature")
-        .limit(LEXICON)
         .collect()
     )
     alone: dict[str, int] = {}
