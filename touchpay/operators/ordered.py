@@ -115,6 +115,30 @@ def asof_last(
     Implemented as one union and a running ``last`` per (key, bucket), not as a range join,
     so a key with many rows on both sides costs a sort, not a product.
     """
+    return _asof(left, right, key, left_ts, right_order, payload, out, how, unit, forward=False)
+
+
+def asof_next(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ts: str,
+    right_order: Sequence[str],
+    payload: Sequence[str],
+    out: str = "match",
+    how: str = "inner",
+    unit: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Forward as-of join: like ``asof_last``, with the first ``right`` row in ``right_order``
+    whose time is at or after ``left_ts``."""
+    return _asof(left, right, key, left_ts, right_order, payload, out, how, unit, forward=True)
+
+
+def _asof(
+    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_order: Sequence[str],
+    payload: Sequence[str], out: str, how: str, unit: str, forward: bool,
+) -> DataFrame:
+    """Shared body: scanned in time order, or against it to look ahead."""
     rts = right_order[0]
     lcols = left.columns
     l_struct = F.struct(*[F.col(c) for c in lcols])
@@ -138,7 +162,8 @@ def asof_last(
         F.lit(None).cast(lt).alias("__l"),
         r_struct.alias("__r"),
     ).filter(F.col("__k").isNotNull() & F.col("__t").isNotNull())
-    order_cols = ["__t", "__kind"] + [f"__o{i}" for i in range(len(right_order) - 1)]
+    turn = F.desc if forward else F.asc
+    order_cols = [turn("__t"), F.col("__kind"), *[turn(f"__o{i}") for i in range(len(right_order) - 1)]]
     u = L.unionByName(R).withColumn(_B, _bucket(F.col("__t"), unit)).repartition("__k", _B)
     w = Window.partitionBy("__k", _B).orderBy(*order_cols)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -148,7 +173,7 @@ def asof_last(
     lefts = u.filter(F.col("__kind") == 1)
     # the running match at a bucket's last row is the bucket's last right row; later
     # buckets start from the last such value among the buckets before them
-    before = Window.partitionBy("__k").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("__k").orderBy(turn(_B)).rowsBetween(Window.unboundedPreceding, -1)
     carry = u.filter(F.col("__edge")).select(
         "__k", _B, F.last("__m", ignorenulls=True).over(before).alias("__carry")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchpay.functions.campaign import CAMPAIGN_FIELDS
 from touchpay.functions.hashing import order_key
 from touchpay.operators import attribution as A
+from touchpay.operators import revision as R
 from touchpay.plans.defaults import AS_OF, LOOKBACK_DAYS, PLATFORM
 from touchpay.sources.storage import new_folder
 from touchpay.sources.tables import attribution_tables, read_table
@@ -148,3 +149,13 @@ def attribution_extract_by_channel(
 ) -> DataFrame:
     """The attribution extract restricted to one ad channel after attribution."""
     return attribution_extract(spark, root, channel=channel, **kwargs)
+
+
+def attribution_revision_after_late_sessions(
+    spark: SparkSession, root: str, as_of=AS_OF, platform: str = PLATFORM, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Each recent repeat-buyer payment's touch as first answered when the payment arrived, beside
+    the touch recomputed after late sessions arrived."""
+    t = attribution_tables(spark, root)
+    payments = R.arrived_payments(t.payments, t.guest_payments, as_of, platform, days)
+    return R.attribution_revisions(payments, R.arrived_sessions(t.session_starts, t.interaction_logs))
