@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from touchpay.functions.campaign import with_campaign_fields
 from touchpay.functions.hashing import event_id, event_test_code, hash_identifier
 from touchpay.operators.purchases import classify_purchases, resolve_aliases
 
@@ -217,3 +218,17 @@ def test_undelivered_paid_orders(spark, tmp_path):
     assert [(r.order_id, r.export_rows, r.status, len(r.reasons)) for r in found] == [
         (2, 2, "skipped", 1), (3, 0, "not_exported", 0), (4, 0, "not_exported", 0),
     ]
+
+
+def test_campaign_numbers_keep_their_digits(spark):
+    rows = {
+        '{"n":{"ad_id":5.0},"ad_id":"5"}': "5",
+        '{"n":{"ad_id":5.0},"ad_id":5}': "5",
+        '{"n":[{"ad_id":"}"}, 1], "ad_id": 1e3}': "1e3",
+        '{"x":"\\"ad_id\\": {","ad_id":5.00}': "5.00",
+        '{"ad_id":true}': "true",
+        '{"ad_id":null}': None,
+        '{"ad_id":1} x': None,
+    }
+    df = spark.createDataFrame([(r,) for r in rows], "query_parameters string")
+    assert {r[0]: r[1] for r in with_campaign_fields(df).select("query_parameters", "ad_id").collect()} == rows

@@ -166,3 +166,20 @@ def test_repeated_keys_do_not_hide_an_error(spark):
     kind = "receipt_id bigint, run_id string, mode string, batch_no int, event_count int, http_status int, body string, transport_error string"
     got = D.classify_responses(spark.createDataFrame([row], kind)).first()
     assert (got.outcome, got.error_message, got.error_code) == ("failed", "no", "7")
+
+
+def test_bodies_that_are_not_json_are_no_errors(spark):
+    bodies = {
+        '{"error":{"message":"m"}} and more': "sent",
+        '{"error":1}{"a":1}': "sent",
+        '{"error":1},"b":{}': "sent",
+        '{"error":{"message":"m"}': "sent",
+        '[{"error":1}]': "sent",
+        '{"error":{"a":1,"a":2}}\n': "failed",
+        '{"error":{"message":"m"},"error":null}': "sent",
+        '{"error":""}': "failed",
+    }
+    rows = [(i, "r", "web7d", i, 1, 200, b, None) for i, b in enumerate(bodies)]
+    kind = "receipt_id bigint, run_id string, mode string, batch_no int, event_count int, http_status int, body string, transport_error string"
+    got = D.classify_responses(spark.createDataFrame(rows, kind)).orderBy("receipt_id").collect()
+    assert [r.outcome for r in got] == list(bodies.values())

@@ -39,9 +39,29 @@ def field(parsed: Column, name: str) -> Column:
 
 
 def _as_written(source: Column, name: str, value: Column) -> Column:
-    """The digits of a numeric ``value`` as the text has them; any other value itself."""
-    number = F.regexp_extract(source, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(number.try_cast("double") == value.try_cast("double"), number).otherwise(value)
+    """The digits of a numeric ``value`` as the text has them; any other value itself.
+
+    Only the key of the outermost object counts: the text is cut at every such key, and brackets
+    outside of strings tell how deep each cut lies."""
+
+    def brackets(text: Column, kind: str) -> Column:
+        return F.length(F.regexp_replace(text, kind, ""))
+
+    def cut(state: Column, part: Column) -> Column:
+        number = F.when(state["depth"] == 1, F.regexp_extract(part, r"^-?[0-9][0-9.eE+-]*", 0))
+        bare = F.regexp_replace(part, r'"(?:[^"\\]|\\.)*+"', "")
+        depth = state["depth"] + brackets(bare, r"[^{\[]") - brackets(bare, r"[^}\]]")
+        return F.struct(depth.alias("depth"), F.coalesce(state["number"], number).alias("number"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("number"))
+    number = F.aggregate(F.split(source, rf'"{name}"\s*:\s*'), start, cut)["number"]
+    double = value.try_cast("double")
+    return F.when(double.isNotNull(), F.when(number.try_cast("double") == double, number).otherwise(value)).otherwise(value)
+
+
+def campaign_field(source: Column, name: str) -> Column:
+    """One campaign field of the JSON text ``source``."""
+    return _as_written(source, name, field(parse_params(source), name))
 
 
 def with_campaign_fields(

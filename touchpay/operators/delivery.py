@@ -135,31 +135,30 @@ def deliver_batches(
     )
 
 
-def _parsed_body():
-    return F.try_parse_json(F.col("body"))
+def _document():
+    """The body if it is one JSON value and nothing else, or else NULL."""
+    inside = F.from_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")), "map<string, string>")
+    return F.when(F.size(inside) == 1, inside["v"])
 
 
-def _error(path: str):
-    """Text under ``path`` in the body; also in an object that repeats a key, which does not
-    parse as a whole."""
-    lenient = F.when(_parsed_body().isNull() & F.col("body").rlike(r"^\s*\{"), F.get_json_object("body", path))
-    return F.coalesce(F.try_variant_get(_parsed_body(), path, "string"), lenient)
+def _error():
+    """Text of the body's top-level ``error``; NULL if it is JSON null. Of repeated keys the last counts."""
+    return F.from_json(_document(), "error string")["error"]
 
 
 def failed_condition():
     """Transport error, no or non-2xx status, or a JSON ``error`` that is not null."""
-    err = _error("$.error")
     return (
         F.col("transport_error").isNotNull()
         | F.col("http_status").isNull()
         | (F.col("http_status") < 200)
         | (F.col("http_status") > 299)
-        | err.isNotNull()
+        | _error().isNotNull()
     )
 
 
 def _messages():
-    return F.try_variant_get(_parsed_body(), "$.messages", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(_document()), "$.messages", "array<variant>")
 
 
 def _is_warning(x):
@@ -169,6 +168,7 @@ def _is_warning(x):
 def classify_responses(receipts: DataFrame) -> DataFrame:
     """Outcome of each receipt: 'failed' or 'sent', error details and warning counts."""
     failed = failed_condition()
+    details = F.from_json(_error(), "message string, code string")
     return receipts.select(
         "receipt_id",
         "run_id",
@@ -176,10 +176,8 @@ def classify_responses(receipts: DataFrame) -> DataFrame:
         "batch_no",
         "event_count",
         F.when(failed, F.lit("failed")).otherwise(F.lit("sent")).alias("outcome"),
-        F.when(failed, _error("$.error.message")).alias(
-            "error_message"
-        ),
-        F.when(failed, _error("$.error.code")).alias("error_code"),
+        F.when(failed, details["message"]).alias("error_message"),
+        F.when(failed, details["code"]).alias("error_code"),
         F.when(
             ~failed, F.coalesce(F.array_size(F.filter(_messages(), _is_warning)), F.lit(0))
         ).otherwise(F.lit(0)).cast("int").alias("warnings"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpay.functions.campaign import CAMPAIGN_FIELDS
+from touchpay.functions.campaign import CAMPAIGN_FIELDS, parse_params, with_campaign_fields
 from touchpay.functions.hashing import order_key
 from touchpay.operators import attribution as A
 from touchpay.operators import revision as R
@@ -38,17 +38,9 @@ def order_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_params(spark: SparkSession, root: str) -> DataFrame:
     """Campaign tags and attribution key of every landing log."""
-    from touchpay.functions.campaign import KEY_FIELDS, parse_params, field
-
     logs = read_table(spark, root, "interaction_logs").select("id", "synced_at", "query_parameters")
-    parsed = logs.withColumn("__qp", parse_params(F.col("query_parameters")))
-    out = parsed.select(
-        "id",
-        "synced_at",
-        F.col("__qp").isNotNull().alias("parsed"),
-        *[field(F.col("__qp"), k).alias(k) for k in CAMPAIGN_FIELDS],
-    )
-    return out.withColumn("attribution_key", F.coalesce(*[F.col(k) for k in KEY_FIELDS]))
+    parsed = logs.withColumn("parsed", parse_params(F.col("query_parameters")).isNotNull())
+    return with_campaign_fields(parsed, key_name="attribution_key").drop("query_parameters")
 
 
 def session_touch_context(spark: SparkSession, root: str) -> DataFrame:
