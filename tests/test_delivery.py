@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchpay.operators import batching as B
 from touchpay.operators import delivery as D
-from touchpay.plans.replay import replay
+from touchpay.plans.replay import delivery_history, replay, resend_failed
 
 AS_OF = 1706659200
 
@@ -65,9 +65,9 @@ def test_unknown_mode_and_missing_destination_are_refused(spark):
 def test_request_body_shape(spark, tmp_path):
     run = replay(spark, purchase_rows(spark, 3), "web7d", "123456", D.AcceptingTransport(),
                  as_of_epoch=AS_OF, folder=str(tmp_path / "shape"), pause=0)
-    from touchpay.plans.replay import _web_requests
+    from touchpay.plans.replay import _requests
 
-    body = json.loads(_web_requests(run.events, "123456", True).first().body)
+    body = json.loads(_requests(run.events, "web7d", "123456", True, "").first().body)
     assert body["test_event_code"] == "TEST_0972d361"
     assert "access_token" not in body
     ev = body["data"][0]
@@ -183,3 +183,40 @@ def test_bodies_that_are_not_json_are_no_errors(spark):
     kind = "receipt_id bigint, run_id string, mode string, batch_no int, event_count int, http_status int, body string, transport_error string"
     got = D.classify_responses(spark.createDataFrame(rows, kind)).orderBy("receipt_id").collect()
     assert [r.outcome for r in got] == list(bodies.values())
+
+
+class RefuseEven:
+    """A made-up endpoint for the test: answers 500 to batches with an even number while ``down``."""
+
+    def __init__(self, down=True, number=None):
+        self.down, self.number = down, number
+
+    def for_batch(self, batch_no):
+        return RefuseEven(self.down, batch_no)
+
+    def __call__(self, path, body):
+        return (500, "", None) if self.down and self.number % 2 == 0 else (200, "{}", None)
+
+
+def test_failed_batches_are_sent_again_until_all_are_accepted(spark, tmp_path):
+    first = replay(spark, purchase_rows(spark, 11), "web7d", "123456", RefuseEven(), as_of_epoch=AS_OF,
+                   folder=str(tmp_path / "run"), pause=0, batch_size=2, commit_every=2)
+    assert (first.summary.first().sent, first.summary.first().failed) == (5, 6)
+    options = {"batch_size": 4, "pause": 0, "commit_every": 1}
+    second = resend_failed(spark, first.folder, "web7d", "123456", RefuseEven(), **options)
+    got = {r.line_no: tuple(r)[2:] for r in delivery_history(first, second).collect()}
+    again = {1: 0, 2: 0, 5: 0, 6: 0, 9: 1, 10: 1}
+    assert got == {i: ((i - 1) // 2, "failed" if i in again else "sent", again.get(i)) for i in range(1, 12)}
+    s = second.summary.first()
+    assert (s.processed, s.kept, s.sent, s.failed) == (6, 6, 2, 4)
+    third = resend_failed(spark, first.folder, "web7d", "123456", RefuseEven(down=False), **options)
+    assert sorted(r.line_no for r in third.events.collect()) == [1, 2, 5, 6]
+    assert resend_failed(spark, first.folder, "web7d", "123456", RefuseEven(), **options) is None
+
+
+def test_each_group_of_batches_reads_its_own_files(spark, tmp_path):
+    replay(spark, purchase_rows(spark, 10), "web7d", "123456", D.AcceptingTransport(), as_of_epoch=AS_OF,
+           folder=str(tmp_path / "run"), pause=0, batch_size=1, commit_every=4)
+    (written,) = (tmp_path / "run").glob("requests-*")
+    held = {p.name: spark.read.parquet(str(p)).count() for p in written.glob("batch_group=*")}
+    assert held == {"batch_group=0": 4, "batch_group=1": 4, "batch_group=2": 2}

@@ -30,7 +30,8 @@ RECEIPT_SCHEMA = (
 )
 
 # A transport takes the request path and the JSON body and returns
-# (http_status or None, response text or None, transport error text or None).
+# (http_status or None, response text or None, transport error text or None). One that also has a
+# method ``for_batch(batch_no)`` is asked for the transport of each batch, to log or route by number.
 Transport = Callable[[str, str], tuple]
 
 
@@ -105,7 +106,8 @@ def deliver_batches(
             rows = []
             for b in pdf.sort_values("batch_no").itertuples(index=False):
                 try:
-                    status, text, error = transport(path, b.body)
+                    post = transport.for_batch(int(b.batch_no)) if hasattr(transport, "for_batch") else transport
+                    status, text, error = post(path, b.body)
                 except Exception as e:  # a transport bug fails only this batch
                     status, text, error = None, None, f"{type(e).__name__}: {e}"
                 rows.append(

@@ -95,23 +95,24 @@ def _as_of_epoch(as_of, zone):
 
 
 def extract_to_offline_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE,
-    transport: Transport | None = None,
+    transport: Transport | None = None, **options,
 ) -> DataFrame:
-    """Offline replay of the attribution extract's payments."""
+    """Offline replay of the attribution extract's payments. ``options`` (``senders``, ``pause`` and so
+    on) are those of ``replay``."""
     rows = _numbered(extract_purchase_rows(spark, root, as_of, zone=zone))
     run = replay(spark, rows, "offline62d", OFFLINE_DATASET, transport or AcceptingTransport(),
-                 as_of_epoch=_as_of_epoch(as_of, zone), test=False)
+                 as_of_epoch=_as_of_epoch(as_of, zone), test=False, **options)
     return run.events
 
 
 def extract_to_web_events(spark: SparkSession, root: str, as_of=AS_OF, zone: str = SHOP_ZONE,
-    transport: Transport | None = None,
+    transport: Transport | None = None, **options,
 ) -> DataFrame:
     """Web replay of the attribution extract's payments, with their click ids and landing
     URLs opening the attribution gate."""
     rows = _numbered(extract_purchase_rows(spark, root, as_of, zone=zone))
     run = replay(spark, rows, "web7d", WEB_DESTINATION, transport or AcceptingTransport(),
-                 as_of_epoch=_as_of_epoch(as_of, zone))
+                 as_of_epoch=_as_of_epoch(as_of, zone), **options)
     return run.events
 
 
@@ -122,7 +123,7 @@ def replay_from_query(
     mode: str = "web7d",
     url: str | None = None,
     properties: dict[str, str] | None = None,
-    transport: Transport | None = None,
+    transport: Transport | None = None, **options,
 ) -> DataFrame:
     """Replay the rows of the caller's SQL. Without ``url`` the statement runs on Spark's
     catalog, where the shop's tables under ``root`` are registered as views."""
@@ -131,13 +132,13 @@ def replay_from_query(
             read_table(spark, root, name).createOrReplaceTempView(name)
     rows = query_source(spark, sql, url, properties)
     dest = WEB_DESTINATION if mode == "web7d" else OFFLINE_DATASET
-    return replay(spark, rows, mode, dest, transport or AcceptingTransport(), test=(mode == "web7d")).events
+    return replay(spark, rows, mode, dest, transport or AcceptingTransport(), test=(mode == "web7d"), **options).events
 
 
-def deliver_batches(spark: SparkSession, root: str) -> DataFrame:
+def deliver_batches(spark: SparkSession, root: str, **options) -> DataFrame:
     """Build the web requests of the purchase rows, post them to an accepting endpoint at
     the rate limit, and return one classified receipt per batch."""
     from touchpay.operators.delivery import classify_responses
     from touchpay.plans.replay import replay_web_run
 
-    return classify_responses(replay_web_run(spark, root).receipts)
+    return classify_responses(replay_web_run(spark, root, **options).receipts)

@@ -16,14 +16,18 @@ from touchpay.operators import purchases as P
 from touchpay.plans.defaults import AS_OF_EPOCH, BATCH_SIZE, OFFLINE_DATASET, WEB_DESTINATION
 from touchpay.sources.storage import (
     folder_has_data,
+    list_subfolders,
     new_folder,
     read_committed,
     write_attempt,
     write_table_once,
 )
+from touchpay.sources.records import number_records
 from touchpay.sources.tables import read_table
 
 UPLOAD_TAG = "offline_backfill"
+# Groups of batches that a replay is posted in at most, about.
+GROUPS = 500
 
 
 def purchase_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -166,27 +170,23 @@ def assign_batches(
     return B.assign_batches(kept, size, by=("mode",)).select("mode", "line_no", "batch_no", "position")
 
 
-def _web_requests(events: DataFrame, destination: str, test: bool) -> DataFrame:
-    records = E.web_event_record(events, keep=["batch_no"])
-    record_cols = [c for c in records.columns if c not in ("line_no", "batch_no")]
-    return B.web_request_bodies(B.batch_requests(records, record_cols), destination, test)
-
-
-def _offline_requests(events: DataFrame, upload_tag: str) -> DataFrame:
-    records = E.offline_event_record(events, keep=["batch_no"])
-    record_cols = [c for c in records.columns if c not in ("line_no", "batch_no")]
-    return B.offline_request_bodies(B.batch_requests(records, record_cols), upload_tag)
+def _requests(events: DataFrame, mode: str, destination: str, test: bool, upload_tag: str, by=("batch_no",)) -> DataFrame:
+    """One request per batch of ``events``; ``by`` names the columns that make a batch."""
+    shape = E.web_event_record if mode == "web7d" else E.offline_event_record
+    records = shape(events, keep=by)
+    batches = B.batch_requests(records, [c for c in records.columns if c not in ("line_no", *by)], by)
+    return B.web_request_bodies(batches, destination, test) if mode == "web7d" else B.offline_request_bodies(batches, upload_tag)
 
 
 def web_requests(spark: SparkSession, root: str, destination: str = WEB_DESTINATION, test: bool = True) -> DataFrame:
     """One web request per batch: events in line order and the test event code."""
-    req = _web_requests(web_event_table(spark, root, destination=destination), destination, test)
+    req = _requests(web_event_table(spark, root, destination=destination), "web7d", destination, test, UPLOAD_TAG)
     return req.select("batch_no", "event_count", "first_line_no", "last_line_no", "event_ids", "test_event_code")
 
 
 def offline_requests(spark: SparkSession, root: str, upload_tag: str = UPLOAD_TAG) -> DataFrame:
     """One offline upload request per batch: events in line order and the upload tag."""
-    req = _offline_requests(offline_event_table(spark, root), upload_tag)
+    req = _requests(offline_event_table(spark, root), "offline62d", OFFLINE_DATASET, False, upload_tag)
     return req.select("batch_no", "event_count", "first_line_no", "last_line_no", "event_ids", "upload_tag")
 
 
@@ -205,11 +205,46 @@ class ReplayRun:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """``rows`` with a number for each row that has none, rising in reading order."""
+    """``rows`` with a number for each row that has none: its place in reading order, from 1."""
     named = P.fold_column_names(rows)
-    place = F.monotonically_increasing_id() + 1
-    given = F.coalesce(F.col("line_no").cast("bigint"), place) if "line_no" in named.columns else place
-    return named.withColumn("line_no", given)
+    if "line_no" not in named.columns:
+        return number_records(named, "line_no")
+    return number_records(named, "__place").withColumn("line_no", F.coalesce(F.col("line_no").cast("bigint"), "__place")).drop("__place")
+
+
+def _has_gaps(rows: DataFrame) -> bool:
+    """Whether some row lacks a ``line_no``; a table that never does is read once only."""
+    named = P.fold_column_names(rows)
+    return "line_no" not in named.columns or not named.filter(F.col("line_no").cast("bigint").isNull()).isEmpty()
+
+
+def _deliver(spark: SparkSession, events: DataFrame, folder: str, run_id: str, mode: str, destination: str, transport: D.Transport,
+             test: bool, upload_tag: str, batch_size: int, senders: int, pause: float, api_version: str, commit_every: int) -> DataFrame:
+    """Post the batches of ``events`` that have no receipt in ``folder/receipts`` yet.
+
+    Requests are written by groups of consecutive batches, and each group is read, posted and
+    given its receipts on its own, so a run's work grows with its batches only. Groups hold
+    ``commit_every`` batches, or more in a run of over ``GROUPS`` groups.
+    """
+    receipts_path = f"{folder}/receipts"
+    if folder_has_data(spark, receipts_path):
+        events = events.join(spark.read.parquet(receipts_path).select("batch_no"), "batch_no", "left_anti")
+    last = events.agg(F.max("batch_no")).first()[0]
+    size = max(commit_every, -(-((last or 0) + 1) // GROUPS))
+    grouped = events.withColumn("batch_group", F.floor(F.col("batch_no") / size).cast("int")).repartition("batch_group")
+    path = f"{folder}/requests-{uuid.uuid4().hex}"
+    by = ("batch_group", "batch_no")
+    requests = _requests(grouped, mode, destination, test, upload_tag, by).select(*by, "event_count", "body")
+    requests.write.partitionBy("batch_group").parquet(path)
+    groups = sorted(int(name.split("=")[1]) for name in list_subfolders(spark, path) if name.startswith("batch_group="))
+    # a run without batches still leaves an (empty) table of receipts
+    for group in groups or [None]:
+        source = f"{path}/batch_group={group}" if groups else path
+        D.deliver_batches(
+            spark.read.schema("batch_no int, event_count int, body string").parquet(source),
+            transport, run_id, mode, destination, api_version, batch_size, senders, pause,
+        ).write.mode("append").parquet(receipts_path)
+    return spark.read.parquet(receipts_path)
 
 
 def replay(
@@ -249,9 +284,10 @@ def replay(
 
     # every row with its cleaned fields and skip reasons, written once: the summary and
     # the events read this copy, and skipped rows stay inspectable with their reason
-    classified = write_table_once(
-        spark, P.classify_purchases(_numbered(rows), as_of_epoch, strict), f"{folder}/classified"
-    )
+    classified = read_committed(spark, f"{folder}/classified")
+    if classified is None:
+        numbered = _numbered(rows) if _has_gaps(rows) else rows
+        classified = write_table_once(spark, P.classify_purchases(numbered, as_of_epoch, strict), f"{folder}/classified")
     flat = (
         E.web_event_rows(classified, destination)
         if mode == "web7d"
@@ -259,28 +295,59 @@ def replay(
     )
     events = write_table_once(spark, B.assign_batches(flat, batch_size), f"{folder}/events")
 
-    requests = (
-        _web_requests(events, destination, test)
-        if mode == "web7d"
-        else _offline_requests(events, upload_tag)
-    )
-    receipts_path = f"{folder}/receipts"
-    if folder_has_data(spark, receipts_path):
-        done = spark.read.parquet(receipts_path).select("batch_no")
-        requests = requests.join(done, "batch_no", "left_anti")
-    requests = write_table_once(spark, requests, f"{folder}/requests-{uuid.uuid4().hex}")
-    first, last = requests.agg(F.min("batch_no"), F.max("batch_no")).first()
-    for low in range(first or 0, (last or 0) + 1, commit_every):
-        group = requests.filter(F.col("batch_no").between(low, low + commit_every - 1))
-        D.deliver_batches(
-            group, transport, run_id, mode, destination, api_version, batch_size, senders, pause
-        ).write.mode("append").parquet(receipts_path)
-    receipts = spark.read.parquet(receipts_path)
+    receipts = _deliver(spark, events, folder, run_id, mode, destination, transport, test, upload_tag, batch_size, senders, pause, api_version, commit_every)
 
     summary = D.run_summary(classified, receipts, mode, test, int(time.time() - started))
+    return ReplayRun(run_id, folder, events, receipts, _stored_summary(spark, summary, folder))
+
+
+def _stored_summary(spark: SparkSession, summary: DataFrame, folder: str) -> DataFrame:
     write_attempt(summary, f"{folder}/summary", "json")
-    stored = read_committed(spark, f"{folder}/summary", "json", summary.schema)
-    return ReplayRun(run_id, folder, events, receipts, stored)
+    return read_committed(spark, f"{folder}/summary", "json", summary.schema)
+
+
+def resend_failed(
+    spark: SparkSession, folder: str, mode: str, destination: str, transport: D.Transport, test: bool = True,
+    batch_size: int = BATCH_SIZE, upload_tag: str = UPLOAD_TAG, senders: int = 1, pause: float = 0.25,
+    api_version: str = "v20.0", commit_every: int = 20,
+) -> ReplayRun | None:
+    """Post again the events of a finished replay whose batches failed, and only those.
+
+    What is open is read from the stored receipts: those of the newest resend under
+    ``folder/resend``, or else of the replay itself. Its failed batches' events are cut into new
+    batches in line order and posted as a run of their own, with receipts and a summary, so every
+    event is accepted once at most. Returns None, and posts nothing, if nothing failed. A
+    resend that stopped half-way is finished first.
+    """
+    runs = list_subfolders(spark, f"{folder}/resend")
+    before = f"{folder}/resend/{runs[-1]}" if runs else folder
+    if runs and read_committed(spark, f"{before}/summary", "json") is None:
+        target, before = before, f"{folder}/resend/{runs[-2]}" if len(runs) > 1 else folder
+    else:
+        target = f"{folder}/resend/{len(runs) + 1:06d}"
+    failed = D.classify_responses(spark.read.parquet(f"{before}/receipts")).filter("outcome = 'failed'").select("batch_no")
+    if failed.isEmpty():
+        return None
+    started = time.time()
+    open_events = read_committed(spark, f"{before}/events").join(failed, "batch_no", "left_semi").drop("batch_no", "position")
+    events = write_table_once(spark, B.assign_batches(open_events, batch_size), f"{target}/events")
+    run_id = "-".join([folder.rstrip("/").rsplit("/", 1)[-1], "resend", target[-6:]])
+    receipts = _deliver(spark, events, target, run_id, mode, destination, transport, test, upload_tag, batch_size, senders, pause, api_version, commit_every)
+    kept = F.lit(None).cast("string")
+    rows = events.select(kept.alias("web_reason"), kept.alias("offline_reason"))
+    summary = D.run_summary(rows, receipts, mode, test, int(time.time() - started))
+    return ReplayRun(run_id, target, events, receipts, _stored_summary(spark, summary, target))
+
+
+def delivery_history(first: ReplayRun, again: ReplayRun | None) -> DataFrame:
+    """Per event of ``first``: its batch, whether that was sent, and its batch in the resend ``again``."""
+    outcomes = D.classify_responses(first.receipts).select("batch_no", F.col("outcome").alias("first_outcome"))
+    events = first.events.select("line_no", "event_id", "batch_no").join(outcomes, "batch_no")
+    none = F.lit(None).cast("int").alias("resend_batch_no")
+    if again is None:
+        return events.select("line_no", "event_id", "batch_no", "first_outcome", none)
+    resent = again.events.select("line_no", F.col("batch_no").alias("resend_batch_no"))
+    return events.join(resent, "line_no", "left").select("line_no", "event_id", "batch_no", "first_outcome", "resend_batch_no")
 
 
 def replay_web_run(spark: SparkSession, root: str, transport: D.Transport | None = None, **kw) -> ReplayRun:
