@@ -26,7 +26,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Collection, Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -44,8 +43,8 @@ ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
 END = 0
-# Distinct words whose ids a worker remembers during a task, and from one task to the next.
-MEMO, KEPT = 900_000, 400_000
+# Distinct words whose ids a worker holds at hand, and that it remembers in all.
+MEMO, KEPT = 600_000, 4_000_000
 
 SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
@@ -57,9 +56,50 @@ SCHEMA = (
 # where one white space follows another, are encoded whole.
 ODD = r"[\t\r\x0b\x0c\x1c-\x1f\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|[ \n]$|^$"
 # A word in Latin letters; the punctuation after it is a token of its own.
+PUNCTUATION = frozenset(".,;:!?")
 LATIN = re.compile("([ \n]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]+)")
 
 
+class WordStore:
+    """The ids of many words in a few arrays, some 40 bytes a word. Words are told apart by two
+    independent 64-bit hashes."""
+
+    def __init__(self):
+        self.codes, self.checks = np.empty(0, np.uint64), np.empty(0, np.uint64)
+        self.starts, self.lengths, self.raw = np.empty(0, np.int64), np.empty(0, np.int64), b""
+
+    def _places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(codes, checks, places): a place is that of the word in the store, or -1."""
+        named = np.array([*words, None], object)[:-1]
+        codes, checks = (pd.util.hash_array(named, hash_key=k, categorize=False) for k in ("0123456789abcdef", "fedcba9876543210"))
+        if not self.codes.size:
+            return codes, checks, np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.codes, codes), self.codes.size - 1)
+        return codes, checks, np.where((self.codes[at] == codes) & (self.checks[at] == checks), at, -1)
+
+    def find(self, words: list[str]) -> dict[str, bytes]:
+        """The stored ones of some words, with their ids."""
+        at = self._places(words)[2]
+        held = np.flatnonzero(at >= 0)
+        low = self.starts[at[held]]
+        ends = zip(held.tolist(), low.tolist(), (low + self.lengths[at[held]]).tolist(), strict=True)
+        return {words[i]: self.raw[a:b] for i, a, b in ends}
+
+    def add(self, known: dict[str, bytes]) -> None:
+        """Store words that are not held yet, while there is room."""
+        words = list(known)
+        codes, checks, at = self._places(words)
+        new = np.flatnonzero(at < 0)[: max(0, KEPT - self.codes.size)]
+        parts = [known[words[i]] for i in new.tolist()]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        starts = len(self.raw) + np.cumsum(lengths) - lengths
+        self.raw += b"".join(parts)
+        codes = np.concatenate([self.codes, codes[new]])
+        order = np.argsort(codes, kind="stable")
+        self.codes, self.checks = codes[order], np.concatenate([self.checks, checks[new]])[order]
+        self.starts, self.lengths = np.concatenate([self.starts, starts])[order], np.concatenate([self.lengths, lengths])[order]
+
+
 class Encoder:
     """Encodes texts with a byte-level ``tokenizers`` file, piece by piece, remembering the ids
     of pieces it has met."""
@@ -73,6 +113,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.store = WordStore()
         # a control character that no token but its own contains
         vocabulary = self.tokenizer.get_vocab()
         held = Counter(c for token in vocabulary for c in set(token) if "\u0100" <= c <= "\u0108")
@@ -92,7 +133,7 @@ class Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, many to a call with a mark between them."""
-        cut = {p: m.groups() for p in pieces if (m := LATIN.fullmatch(p))}
+        cut = {p: m.groups() for p in pieces if p[-1:] in PUNCTUATION and (m := LATIN.fullmatch(p))}
         new = list(set(pieces).difference(cut).union(*cut.values()) - self.known.keys())
         alone = [p for p in new if self.mark in p]
         self.known.update((p, x.tobytes()) for p, x in zip(alone, self._ids(alone), strict=True))
@@ -107,8 +148,9 @@ class Encoder:
         self.known.update((p, self.known[a] + self.known[b]) for p, (a, b) in cut.items())
 
     def forget(self) -> None:
-        """Keep the words met first, which are the commonest."""
-        self.known = dict(islice(self.known.items(), KEPT))
+        """Put the words at hand into the store."""
+        self.store.add(self.known)
+        self.known = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, the same as when encoded whole."""
@@ -124,7 +166,10 @@ class Encoder:
             lists = pc.split_pattern(marked, " ")
             words = lists.flatten().dictionary_encode()
             keys = [w if w[0] == "\n" else w[1:] if w[0] == "\x7f" else " " + w for w in words.dictionary.to_pylist()]
-            self._learn([k for k in keys if k not in self.known])
+            new = [k for k in keys if k not in self.known]
+            found_words = self.store.find(new)
+            self.known.update(found_words)
+            self._learn([k for k in new if k not in found_words])
             parts = [self.known[k] for k in keys]
             lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             symbols = words.indices.to_numpy()
