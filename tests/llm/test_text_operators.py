@@ -58,6 +58,24 @@ def test_languages(spark, odd_rows):
     assert new.select(language_of(empty, F.col("text"), spark)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_many_languages(spark):
+    """More languages than the matrix has room for at full width; each has a letter pair of its own."""
+    pair = [a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"][:600]
+    model = fit_languages(docs(spark, [(i, f"{p}{p}{p} " * 30, f"l{p}") for i, p in enumerate(pair)]))
+    assert len(model.languages) == 600 and model.merged == 1
+    new = docs(spark, [(i, f"{p}{p}{p} {p}{p}{p}") for i, p in enumerate(pair)])
+    got = new.select("doc_id", language_of(model, F.col("text"), spark)["lang"].alias("lang")).collect()
+    assert sum(r.lang == f"l{pair[r.doc_id]}" for r in got) > 590
+
+
+@pytest.mark.parametrize("gap", [0, 60, 100, 150, 4000])
+def test_question_and_answer_far_apart(spark, gap):
+    question, answer = prose(50, 25), prose(51, 25)
+    items = spark.createDataFrame([(1, question, answer), (2, prose(52, 25), answer)], "item_id bigint, question string, answer string")
+    found = contaminated_documents(docs(spark, [(7, f"{prose(53, 40)} {question} {prose(54, gap)} {answer}"), (8, answer)]), items)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(7, 1)]
+
+
 def test_marginals_match_single_texts():
     rng = np.random.default_rng(1)
     evidence, begins = rng.random(40) * 3, np.zeros(40, bool)

@@ -1,6 +1,6 @@
 """Benchmark decontamination: find documents that contain test items.
 
-Test items are cut into entries of at most 64 words and indexed for BM25, each entry's weights
+The questions and answers of test items are cut into entries of at most 64 words and indexed for BM25, each entry's weights
 divided by its own score, so a passage that holds the whole entry scores 1 or more. Every
 document is cut into overlapping passages of 128 words, each queried against the index.
 Blocks of entries keep the largest weight of every term (block-max WAND): a passage whose
@@ -33,6 +33,8 @@ BLOCK, BLOCKS = 8, 256
 # Passages times terms looked up at once; bounds the memory for very long texts.
 AT_ONCE = 1 << 23
 SHINGLE = 5
+# Words of a question or an answer that is looked for on its own.
+TELLING = 8
 # Items indexed, and sent to every task, at once; an item's text counts up to TEXT bytes each.
 ITEMS = 20_000
 TEXT = 64 << 20
@@ -71,8 +73,12 @@ class ItemIndex:
             q, a = words_of(question), words_of(answer)
             if not q + a:
                 continue
-            for at in range(0, len(q + a), ENTRY):
-                entries.append((len(self.items), Counter((q + a)[at : at + ENTRY])))
+            # a question and its answer may stand far apart, so each is looked for on its own; one too
+            # short to tell documents apart is only verified
+            looked_for = [q + a] if joined else [p for p in (q, a) if len(p) >= TELLING] or [max(q, a, key=len)]
+            for words in looked_for:
+                for at in range(0, len(words), ENTRY):
+                    entries.append((len(self.items), Counter(words[at : at + ENTRY])))
             parts = [part_shingles(q), part_shingles(a)]
             self.items.append((item_id, [part_shingles(q + a)] if joined else parts, parts))
         self.item_of = np.array([i for i, _ in entries], np.int64)

@@ -8,6 +8,7 @@ rows of the matrix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,16 +21,21 @@ UNDETERMINED = "und"
 BITS = 16
 # Characters hashed at once; bounds the memory of one step.
 CHUNK = 1 << 18
-MAX_LANGUAGES = 512
+# Cells of the matrix at most; with more than 512 languages, neighbouring buckets are merged.
+CELLS = 1 << 25
+# Languages counted or scored at once.
+TOGETHER = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has one row per bucket and a last row of zeros for padding."""
+    """``weights`` has one row per bucket and a last row of zeros for padding; a bucket is a trigram's
+    hash without its last ``merged`` bits."""
 
     languages: list[str]
     weights: np.ndarray
     prior: np.ndarray
+    merged: int = 0
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,14 +70,21 @@ def _chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
+
+    def counted() -> Iterator[pd.DataFrame]:
+        for lang, total in totals.items():
+            used = np.flatnonzero(total[:-1])
+            yield pd.DataFrame({"lang": lang, "bucket": used.astype(np.int32), "n": total[used]})
+        totals.clear()
+
     for frame in frames:
         for lang, rows in frame.groupby("lang"):
+            if len(totals) >= TOGETHER and lang not in totals:
+                yield from counted()
             total = totals.setdefault(lang, np.zeros((1 << BITS) + 1, np.int64))
             for _, bucket, _ in _chunks(rows["text"].tolist()):
                 total += np.bincount(bucket, minlength=total.size)
-    for lang, total in totals.items():
-        used = np.flatnonzero(total[:-1])
-        yield pd.DataFrame({"lang": lang, "bucket": used.astype(np.int32), "n": total[used]})
+    yield from counted()
 
 
 def fit_languages(
@@ -83,37 +96,39 @@ def fit_languages(
     their id; their whole texts count. Rows without text or language are ignored.
     """
     rows = labelled.select(key, "text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} distinct languages")
+    counted = rows.groupBy("lang").count()
+    sizes = {r["lang"]: r["count"] for r in counted.collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(((1 << BITS) + 1, 0), np.float32), np.zeros(0))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
+    merged = max(0, BITS - int(math.log2(CELLS / len(languages))))
     draw = F.pmod(F.xxhash64(F.lit("language"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    # one row per language
+    drawn = rows.join(F.broadcast(counted), "lang").filter(draw * F.col("count") < per_language)
     counts = (
-        rows.filter(draw < share[F.col("lang")])
-        .select("text", "lang")
+        drawn.select("text", "lang")
         .mapInPandas(_count, "lang string, bucket int, n long")
-        .groupBy("lang", "bucket")
+        .groupBy("lang", F.shiftright("bucket", merged).alias("bucket"))
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    grid = np.full((1 << BITS, len(languages)), smoothing)
-    grid[counts["bucket"], counts["lang"].map(languages.index)] += counts["n"]
-    weights = np.log(grid / grid.sum(axis=0))
+    weights = np.full(((1 << BITS - merged) + 1, len(languages)), smoothing, np.float32)
+    weights[counts["bucket"], counts["lang"].map({k: i for i, k in enumerate(languages)})] += counts["n"]
+    weights = np.log(weights / weights[:-1].sum(axis=0, dtype=np.float64).astype(np.float32))
+    weights[-1] = 0
     total = sum(sizes.values())
     prior = np.log([sizes[k] / total for k in languages])
-    return LanguageModel(
-        languages, np.vstack([weights, np.zeros(len(languages))]).astype(np.float32), prior
-    )
+    return LanguageModel(languages, weights, prior, merged)
 
 
 def score_languages(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest language's index and its posterior probability, per text."""
     total = np.tile(model.prior, (len(texts), 1))
     for owners, bucket, starts in _chunks(texts):
-        np.add.at(total, owners, np.add.reduceat(model.weights[bucket], starts, axis=0, dtype=np.float64))
+        bucket >>= model.merged
+        for k in range(0, total.shape[1], TOGETHER):
+            part = slice(k, k + TOGETHER)
+            np.add.at(total[:, part], owners, np.add.reduceat(model.weights[:, part][bucket], starts, axis=0, dtype=np.float64))
     top = total.max(axis=1, keepdims=True, initial=-np.inf)
     return total.argmax(axis=1), 1 / np.exp(total - top).sum(axis=1)
 
