@@ -57,7 +57,13 @@ SCHEMA = (
 ODD = r"[\t\r\x0b\x0c\x1c-\x1f\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|[ \n]$|^$"
 # A word in Latin letters; the punctuation after it is a token of its own.
 PUNCTUATION = frozenset(".,;:!?")
-LATIN = re.compile("([ \n]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]+)")
+LATIN = re.compile("([\n\x7f]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]+)")
+
+
+def _piece(word: str) -> str:
+    """The stretch of text that a word stands for: a space comes before it, unless it starts with a
+    line break, or with \\x7f at a text's start."""
+    return word if word[:1] == "\n" else word[1:] if word[:1] == "\x7f" else " " + word
 
 
 class WordStore:
@@ -131,21 +137,21 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many to a call with a mark between them."""
-        cut = {p: m.groups() for p in pieces if p[-1:] in PUNCTUATION and (m := LATIN.fullmatch(p))}
-        new = list(set(pieces).difference(cut).union(*cut.values()) - self.known.keys())
-        alone = [p for p in new if self.mark in p]
-        self.known.update((p, x.tobytes()) for p, x in zip(alone, self._ids(alone), strict=True))
-        new = [p for p in new if self.mark not in p]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many to a call with a mark between them."""
+        cut = {w: (m[1], "\x7f" + m[2]) for w in words if w[-1:] in PUNCTUATION and (m := LATIN.fullmatch(w))}
+        new = list(set(words).difference(cut).union(*cut.values()) - self.known.keys())
+        alone = [w for w in new if self.mark in w]
+        self.known.update((w, x.tobytes()) for w, x in zip(alone, self._ids([_piece(w) for w in alone]), strict=True))
+        new = [w for w in new if self.mark not in w]
         groups = [new[i : i + 500] for i in range(0, len(new), 500)]
-        for group, ids in zip(groups, self._ids([self.mark.join(g) for g in groups]), strict=True):
+        for group, ids in zip(groups, self._ids([self.mark.join(map(_piece, g)) for g in groups]), strict=True):
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
             raw, low = ids.tobytes(), 0
-            for piece, high in zip(group, ends, strict=True):
-                self.known[piece] = raw[4 * low : 4 * high]
+            for word, high in zip(group, ends, strict=True):
+                self.known[word] = raw[4 * low : 4 * high]
                 low = high + 1
-        self.known.update((p, self.known[a] + self.known[b]) for p, (a, b) in cut.items())
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in cut.items())
 
     def forget(self) -> None:
         """Put the words at hand into the store."""
@@ -161,16 +167,19 @@ class Encoder:
         found = dict(zip(whole, self._ids([texts[i] for i in whole]), strict=True))
         rest = [i for i in range(len(texts)) if i not in found]
         if rest:
-            # a piece that follows a space starts without it, one at a text's start with \x7f
             marked = pa.array(["\x7f" + texts[i].replace("\n", " \n") for i in rest], pa.large_string())
             lists = pc.split_pattern(marked, " ")
             words = lists.flatten().dictionary_encode()
-            keys = [w if w[0] == "\n" else w[1:] if w[0] == "\x7f" else " " + w for w in words.dictionary.to_pylist()]
-            new = [k for k in keys if k not in self.known]
-            found_words = self.store.find(new)
-            self.known.update(found_words)
-            self._learn([k for k in new if k not in found_words])
-            parts = [self.known[k] for k in keys]
+            names = words.dictionary.to_pylist()
+            parts = list(map(self.known.get, names))
+            missing = [i for i, ids in enumerate(parts) if ids is None]
+            if missing:
+                new = [names[i] for i in missing]
+                stored = self.store.find(new)
+                self.known.update(stored)
+                self._learn([w for w in new if w not in stored])
+                for i in missing:
+                    parts[i] = self.known[names[i]]
             lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             symbols = words.indices.to_numpy()
             ids = decode(symbols, (np.frombuffer(b"".join(parts), np.uint32), np.cumsum(lengths) - lengths, lengths))
