@@ -28,6 +28,19 @@ def test_merge_newest_wins_and_repeat_is_noop(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "t").iterdir()) == versions
 
 
+def test_merge_leaves_untouched_buckets_alone(spark, tmp_path):
+    path, kind = str(tmp_path / "t"), "id bigint, v string, at timestamp_ntz"
+    first, later = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    merge_into(spark, path, spark.createDataFrame([(i, "old", first) for i in range(200)], kind), ["id"], "at", buckets=8)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t").rglob("*.parquet")}
+    merge_into(spark, path, spark.createDataFrame([(5, "new", later), (6, "older", dt.datetime(2024, 1, 1))], kind), ["id"], "at")
+    written = [p for p in (tmp_path / "t").rglob("*.parquet") if p not in before]
+    assert len({p.parent.name for p in written}) == 1 and sum(p.parent.parent.parent.name == "v=1" for p in written) == len(written)
+    assert {p: p.stat().st_mtime_ns for p in before} == before
+    assert {r.id: r.v for r in read_current(spark, path).collect()} == {i: "new" if i == 5 else "old" for i in range(200)}
+    assert merge_into(spark, str(tmp_path / "none"), spark.createDataFrame([], kind), ["id"], "at").count() == 0
+
+
 def test_interaction_log_latest(spark, sf001, tmp_path):
     got = PM.interaction_log_latest(spark, sf001, target=str(tmp_path / "logs"))
     logs = read_table(spark, sf001, "interaction_logs")

@@ -18,13 +18,9 @@ EXTRACT_KEY = ("user_id", "order_id", "payment_date", "email", "zipcode")
 
 
 def interaction_log_latest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Upsert the landing logs into a table keyed by id; the newest ``synced_at`` wins.
-
-    The merge is run twice: the second run finds nothing newer and writes nothing.
-    """
+    """Upsert the landing logs into a table keyed by id; the newest ``synced_at`` wins."""
     target = target or new_folder(spark, "interaction_log_latest")
     logs = read_table(spark, root, "interaction_logs")
-    merge_into(spark, target, logs, LOG_KEY, "synced_at")
     return merge_into(spark, target, logs, LOG_KEY, "synced_at")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,15 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_attempt(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_attempt(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new attempt folder under the table folder ``path``.
 
     Nothing existing is replaced or removed: every write goes to a fresh
     ``attempt=<time>-<id>`` folder, and readers take the newest committed attempt. A
-    retried or resumed job thus supersedes an earlier attempt without deleting it.
+    retried or resumed job thus supersedes an earlier attempt without deleting it. ``by``
+    names columns to partition the folder by.
     """
     attempt = f"{path.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(attempt)
+    df.write.mode("errorifexists").partitionBy(*by).format(fmt).save(attempt)
     return attempt
 
 
