@@ -36,7 +36,6 @@ def test_token_shards_match_the_library(spark, tmp_path):
     rows = [(i if i != 6 else None, t) for i, t in enumerate(texts)] + [(3, texts[3])]
     write_token_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), path, str(tmp_path / "ids"))
     whole, start = Tokenizer.from_file(path), 0
-    whole.encode_special_tokens = True
     got = read_token_shards(spark, str(tmp_path / "ids")).orderBy("start").collect()
     order = sorted(rows, key=lambda r: -1 if r[0] is None else r[0])
     assert [r.doc_id for r in got] == [r[0] for r in order]
