@@ -32,7 +32,8 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return [canon(r) for r in con.execute(sql).fetchall()]
 
 
