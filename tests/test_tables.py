@@ -7,11 +7,12 @@ import re
 
 from pyspark.sql import functions as F
 
+from touchpay.operators import attribution as A
 from touchpay.operators.identity import stitched_accounts
 from touchpay.operators.merge import merge_into, read_current
 from touchpay.plans import attribution as PA
 from touchpay.plans import merges as PM
-from touchpay.sources.tables import read_table
+from touchpay.sources.tables import colocated, read_table
 
 
 def test_merge_newest_wins_and_repeat_is_noop(spark, tmp_path):
@@ -208,3 +209,21 @@ def test_hot_key_spreads_over_tasks(spark):
     found = previous_in_order(rows.repartition(8, "u"), "u", ["t", "id"], "id", "before")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(u#\w+, __bucket#\w+, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_colocated_tables_join_without_a_shuffle(spark, sf0001):
+    names = ("payments", "guest_payments")
+    plain = {name: read_table(spark, sf0001, name) for name in names}
+    stored = colocated(spark, plain, "user_id", 4)
+
+    def joined(t):
+        return A.eligible_payments(t["payments"]).join(A.repeat_buyers(t["guest_payments"]), "user_id")
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [joined(t)._jdf.queryExecution().executedPlan().toString() for t in (plain, stored)]
+        assert "Exchange" in plans[0] and "Exchange" not in plans[1]
+        assert sorted(map(str, joined(stored).collect())) == sorted(map(str, joined(plain).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

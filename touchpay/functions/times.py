@@ -55,6 +55,11 @@ def hours_between(later: Column, earlier: Column) -> Column:
     return seconds_between(later, earlier) / 3600.0
 
 
+def epoch_in_zone(col: Column, zone: str) -> Column:
+    """Whole epoch seconds of a wall-clock time in ``zone``; a repeated hour means its first run."""
+    return F.floor(_wall_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), col)) / 1_000_000).cast("bigint")
+
+
 def hour_start(col: Column) -> Column:
     """A ``timestamp_ntz`` truncated to the hour, without passing through a time zone."""
     return F.make_timestamp_ntz(

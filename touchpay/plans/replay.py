@@ -328,15 +328,25 @@ def resend_failed(
     failed = D.classify_responses(spark.read.parquet(f"{before}/receipts")).filter("outcome = 'failed'").select("batch_no")
     if failed.isEmpty():
         return None
-    started = time.time()
     open_events = read_committed(spark, f"{before}/events").join(failed, "batch_no", "left_semi").drop("batch_no", "position")
-    events = write_table_once(spark, B.assign_batches(open_events, batch_size), f"{target}/events")
     run_id = "-".join([folder.rstrip("/").rsplit("/", 1)[-1], "resend", target[-6:]])
-    receipts = _deliver(spark, events, target, run_id, mode, destination, transport, test, upload_tag, batch_size, senders, pause, api_version, commit_every)
+    return deliver_events(spark, open_events, target, run_id, mode, destination, transport, test, batch_size, upload_tag, senders, pause, api_version, commit_every)
+
+
+def deliver_events(
+    spark: SparkSession, flat: DataFrame, folder: str, run_id: str, mode: str, destination: str, transport: D.Transport,
+    test: bool = True, batch_size: int = BATCH_SIZE, upload_tag: str = UPLOAD_TAG, senders: int = 1, pause: float = 0.25,
+    api_version: str = "v20.0", commit_every: int = 20,
+) -> ReplayRun:
+    """Cut finished events into batches in ``line_no`` order and post them, with receipts and a
+    summary. Run again on the same ``folder``, it posts only batches without a receipt."""
+    started = time.time()
+    events = write_table_once(spark, B.assign_batches(flat, batch_size), f"{folder}/events")
+    receipts = _deliver(spark, events, folder, run_id, mode, destination, transport, test, upload_tag, batch_size, senders, pause, api_version, commit_every)
     kept = F.lit(None).cast("string")
     rows = events.select(kept.alias("web_reason"), kept.alias("offline_reason"))
     summary = D.run_summary(rows, receipts, mode, test, int(time.time() - started))
-    return ReplayRun(run_id, target, events, receipts, _stored_summary(spark, summary, target))
+    return ReplayRun(run_id, folder, events, receipts, _stored_summary(spark, summary, folder))
 
 
 def delivery_history(first: ReplayRun, again: ReplayRun | None) -> DataFrame:
