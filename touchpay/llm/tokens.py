@@ -169,7 +169,7 @@ class Encoder:
             marked = pa.array(["\x7f" + texts[i].replace("\n", " \n") for i in rest], pa.large_string())
             lists = pc.split_pattern(marked, " ")
             words = lists.flatten().dictionary_encode()
-            names = words.dictionary.to_pylist()
+            names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             parts = list(map(self.known.get, names))
             missing = [i for i, ids in enumerate(parts) if ids is None]
             if missing:
