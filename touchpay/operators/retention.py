@@ -28,7 +28,8 @@ def won_customers(payments: DataFrame) -> DataFrame:
 
 def customer_channels(customers: DataFrame, collapsed: DataFrame, interaction_logs: DataFrame) -> DataFrame:
     """``customers`` with the ``ad_channel`` of the touch in force at ``payment_date``, or NULL."""
-    won = attribute_payments(customers, collapsed).select("user_id", "root_session_id")
+    # read twice by the next step
+    won = cut_lineage(attribute_payments(customers, collapsed).select("user_id", "root_session_id"))
     channels = with_channel(won, interaction_logs).select("user_id", "ad_channel")
     return customers.join(channels, "user_id", "left")
 
