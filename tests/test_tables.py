@@ -12,6 +12,7 @@ from touchpay.operators.identity import stitched_accounts
 from touchpay.operators.merge import merge_into, read_current
 from touchpay.plans import attribution as PA
 from touchpay.plans import merges as PM
+from touchpay.plans.quality import session_log_orphans
 from touchpay.sources.tables import colocated, read_table
 
 
@@ -227,3 +228,15 @@ def test_colocated_tables_join_without_a_shuffle(spark, sf0001):
         assert sorted(map(str, joined(stored).collect())) == sorted(map(str, joined(plain).collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_orphaned_ids_are_shared_out_over_tasks(spark, tmp_path):
+    # ids from 0 have a session, ids from 1000 a log; the copies and the missing id are rows too
+    kinds = {"session_starts": ("root_session_id", range(0, 3000)), "interaction_logs": ("id", range(1000, 4000))}
+    for table, (name, ids) in kinds.items():
+        rows = [(i,) for i in [*ids, *ids[:10], None]]
+        spark.createDataFrame(rows, f"{name} bigint").write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = session_log_orphans(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    wanted = [("session_without_log", i) for i in [*range(1000), None]] + [("log_without_session", i) for i in [*range(3000, 4000), None]]
+    assert sorted(((r.kind, r.id) for r in found), key=str) == sorted(wanted, key=str)
+    assert len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))

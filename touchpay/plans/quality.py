@@ -77,10 +77,12 @@ def repeated_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def session_log_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Sessions without a landing log, and logs without a root session."""
-    s = read_table(spark, root, "session_starts").select(F.col("root_session_id").alias("id")).distinct()
-    logs = read_table(spark, root, "interaction_logs").select("id").distinct()
-    no_log = s.join(logs, "id", "left_anti").select(F.lit("session_without_log").alias("kind"), "id")
-    no_session = logs.join(s, "id", "left_anti").select(F.lit("log_without_session").alias("kind"), "id")
+    # bare ids take few bytes, so Spark would put very many into one task, unless told their number
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    s = read_table(spark, root, "session_starts").select(F.col("root_session_id").alias("id")).repartition(parts, "id")
+    logs = read_table(spark, root, "interaction_logs").select("id").repartition(parts, "id")
+    no_log = s.join(logs, "id", "left_anti").distinct().select(F.lit("session_without_log").alias("kind"), "id")
+    no_session = logs.join(s, "id", "left_anti").distinct().select(F.lit("log_without_session").alias("kind"), "id")
     return no_log.unionByName(no_session)
 
 
