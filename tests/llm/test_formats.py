@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from touchpay.llm.chat import format_conversations, parse_conversations, unescape
 from touchpay.llm.eliasfano import encode, find
-from touchpay.llm.tokens import read_token_ids, read_token_shards, write_token_shards
+from touchpay.llm.tokens import Encoder, read_token_ids, read_token_shards, write_token_shards
 from touchpay.llm.vectors import near_vectors
 
 
@@ -78,3 +78,18 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i].n_links <= near[i].sum() for i in range(240)) and found >= 0.99 * near.sum() > 0
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 906))
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")).count() == 0
+
+
+def test_the_tokenizer_gets_few_texts_at_a_time():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole, calls = encoder.tokenizer, []
+
+    class Noting:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Noting()
+    texts = [f"two  spaces {i}" for i in range(100)] + [f"some word{i}, then" for i in range(100)]
+    assert [x.tolist() for x in encoder.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert max(calls) <= 16

@@ -37,14 +37,15 @@ from pyspark.sql import functions as F
 
 # Ids in a block, about; a longer document is a block of its own.
 BLOCK = 1 << 20
-# Texts encoded together.
-TEXTS = 1000
+# Texts whose words are looked up together, and texts in a call of the tokenizer: what it returns
+# takes some hundred bytes a token.
+TEXTS, CALL = 1000, 16
 ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
 END = 0
 # Distinct words whose ids a worker holds at hand, and that it remembers in all.
-MEMO, KEPT = 600_000, 4_000_000
+MEMO, KEPT = 150_000, 4_000_000
 
 SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
@@ -102,8 +103,11 @@ class WordStore:
         self.raw += b"".join(parts)
         codes = np.concatenate([self.codes, codes[new]])
         order = np.argsort(codes, kind="stable")
-        self.codes, self.checks = codes[order], np.concatenate([self.checks, checks[new]])[order]
-        self.starts, self.lengths = np.concatenate([self.starts, starts])[order], np.concatenate([self.lengths, lengths])[order]
+        # one after the other, so that only one old array stands beside its successor
+        self.codes = codes[order]
+        self.checks = np.concatenate([self.checks, checks[new]])[order]
+        self.starts = np.concatenate([self.starts, starts])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
 
 
 class Encoder:
@@ -133,8 +137,8 @@ class Encoder:
         return cls._loaded[path]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+        calls = (texts[i : i + CALL] for i in range(0, len(texts), CALL))
+        return [np.array(x.ids, np.uint32) for c in calls for x in self.tokenizer.encode_batch_fast(c, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, many to a call with a mark between them."""
@@ -278,6 +282,9 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
 
         for frame in frames:
             texts, keys = frame["text"].fillna("").tolist(), frame["doc_id"].tolist()
+            # Arrow keeps what earlier frames and jobs took, unless asked
+            del frame
+            pa.default_memory_pool().release_unused()
             for at in range(0, len(texts), TEXTS):
                 for key, ids in zip(keys[at : at + TEXTS], encoder.encode(texts[at : at + TEXTS]), strict=True):
                     held.append(np.concatenate([ids, end]))
