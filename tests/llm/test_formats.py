@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from touchpay.llm.chat import format_conversations, parse_conversations, unescape
 from touchpay.llm.eliasfano import encode, find
-from touchpay.llm.tokens import Encoder, read_token_ids, read_token_shards, write_token_shards
+from touchpay.llm.tokens import Encoder, WordStore, read_token_ids, read_token_shards, write_token_shards
 from touchpay.llm.vectors import near_vectors
 
 
@@ -93,3 +93,24 @@ def test_the_tokenizer_gets_few_texts_at_a_time():
     texts = [f"two  spaces {i}" for i in range(100)] + [f"some word{i}, then" for i in range(100)]
     assert [x.tolist() for x in encoder.encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
     assert max(calls) <= 16
+
+
+def test_words_are_encoded_as_in_the_whole_text():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    whole, draw = encoder.tokenizer, np.random.default_rng(3)
+    # made-up scraps: contractions, signs, control characters and letters of several scripts
+    scraps = ["a", "the", "é", "ɏ", "×", "ª", "'s", "'ll", ".", "!?", ",", " ", " ", " ", "\n", "\x00", "\x7f", "12", "東京", "\xad", "_", "x" * 300]
+    texts = ["'s first", "x"] + ["".join(draw.choice(scraps, draw.integers(0, 14))) for _ in range(3000)]
+    for part in (texts[:1500], texts[1500:], texts[:50]):
+        assert [x.tolist() for x in encoder.encode(part)] == [whole.encode(t, add_special_tokens=False).ids for t in part]
+
+
+def test_many_words_are_told_apart():
+    store = WordStore()
+    for low in range(0, 200_000, 40_000):
+        data = np.frombuffer(b"".join(b"%06d" % i for i in range(low, low + 40_000)), np.uint8)
+        hashes = store.hash(data, np.arange(0, data.size, 6))
+        assert (store.find(hashes) == -1).all()
+        store.add(hashes, np.arange(low, low + 40_000, dtype=np.uint32), np.arange(1, 40_001))
+        assert (store.ids[store.starts[store.find(hashes)]] == np.arange(low, low + 40_000)).all()
+    assert store.size == 200_000 and store.slots.size >= 2 * store.size

@@ -44,8 +44,8 @@ ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
 END = 0
-# Distinct words whose ids a worker holds at hand, and that it remembers in all.
-MEMO, KEPT = 150_000, 4_000_000
+# Distinct words whose ids a worker remembers, about; beyond that it starts anew.
+KEPT = 1 << 21
 
 SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
@@ -53,66 +53,90 @@ SCHEMA = (
 )
 
 # Texts are cut before a space or line break that a visible character follows: there a token
-# always begins. Texts with other white space, or with the characters that mark the cuts, or
-# where one white space follows another, are encoded whole.
-ODD = r"[\t\r\x0b\x0c\x1c-\x1f\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|[ \n]$|^$"
-# A word in Latin letters; the punctuation after it is a token of its own.
-PUNCTUATION = frozenset(".,;:!?")
-LATIN = re.compile("([\n\x7f]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,;:!?]+)")
+# always begins. Texts with other white space, or where one white space follows another, are
+# encoded whole.
+ODD = r"[\t\r\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|[ \n]$|^$"
+# A word in Latin letters. The tokenizer takes a line break, the letters with a space before them,
+# and the punctuation after them each for itself.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN = re.compile(f"(\n?)( ?[{LETTERS}]+)([.,;:!?]*)")
+# The character that stands for each byte in a byte-level vocabulary.
+PRINTED = np.arange(256, dtype="<u4")
+PRINTED[[*range(33), *range(127, 161), 173]] = np.arange(256, 324)
 
 
-def _piece(word: str) -> str:
-    """The stretch of text that a word stands for: a space comes before it, unless it starts with a
-    line break, or with \\x7f at a text's start."""
-    return word if word[:1] == "\n" else word[1:] if word[:1] == "\x7f" else " " + word
+def printed(words: list[str]) -> list[str]:
+    """Words as a byte-level vocabulary spells them; none may hold a zero byte."""
+    data = np.frombuffer("\0".join(words).encode(), np.uint8)
+    return PRINTED[data].tobytes().decode("utf-32-le").split(chr(PRINTED[0]))
 
 
 class WordStore:
-    """The ids of many words in a few arrays, some 40 bytes a word. Words are told apart by two
-    independent 64-bit hashes."""
+    """The ids of many words in a hash table of a few arrays, some 40 bytes a word.
+
+    Words are told apart by two independent 64-bit hashes: sums over their bytes, each byte's
+    random value times that of its place.
+    """
 
     def __init__(self):
-        self.codes, self.checks = np.empty(0, np.uint64), np.empty(0, np.uint64)
-        self.starts, self.lengths, self.raw = np.empty(0, np.int64), np.empty(0, np.int64), b""
-
-    def _places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(codes, checks, places): a place is that of the word in the store, or -1."""
-        named = np.array([*words, None], object)[:-1]
-        codes, checks = (pd.util.hash_array(named, hash_key=k, categorize=False) for k in ("0123456789abcdef", "fedcba9876543210"))
-        if not self.codes.size:
-            return codes, checks, np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.codes, codes), self.codes.size - 1)
-        return codes, checks, np.where((self.codes[at] == codes) & (self.checks[at] == checks), at, -1)
-
-    def find(self, words: list[str]) -> dict[str, bytes]:
-        """The stored ones of some words, with their ids."""
-        at = self._places(words)[2]
-        held = np.flatnonzero(at >= 0)
-        low = self.starts[at[held]]
-        ends = zip(held.tolist(), low.tolist(), (low + self.lengths[at[held]]).tolist(), strict=True)
-        return {words[i]: self.raw[a:b] for i, a, b in ends}
-
-    def add(self, known: dict[str, bytes]) -> None:
-        """Store words that are not held yet, while there is room."""
-        words = list(known)
-        codes, checks, at = self._places(words)
-        new = np.flatnonzero(at < 0)[: max(0, KEPT - self.codes.size)]
-        parts = [known[words[i]] for i in new.tolist()]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        starts = len(self.raw) + np.cumsum(lengths) - lengths
-        self.raw += b"".join(parts)
-        codes = np.concatenate([self.codes, codes[new]])
-        order = np.argsort(codes, kind="stable")
-        # one after the other, so that only one old array stands beside its successor
-        self.codes = codes[order]
-        self.checks = np.concatenate([self.checks, checks[new]])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.random = np.random.default_rng(0)
+        self.values, self.places = self._draw(256), self._draw(256)
+        self.clear()
+
+    def _draw(self, n: int) -> np.ndarray:
+        return self.random.integers(0, 1 << 64, (2, n), np.uint64)
+
+    def clear(self) -> None:
+        self.size, self.bits = 0, 16
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.hashes = np.zeros((2, 1 << self.bits - 1), np.uint64)
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+
+    def hash(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Both hashes of the words that begin at ``starts`` and together make up ``data``."""
+        lengths = np.diff(starts, append=data.size)
+        if lengths.max() > self.places.shape[1]:
+            self.places = np.hstack([self.places, self._draw(lengths.max())])
+        place = np.arange(data.size) - np.repeat(starts, lengths)
+        return np.stack([np.add.reduceat(v[data] * p[place], starts) for v, p in zip(self.values, self.places, strict=True)])
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes[0] >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word in the store, or -1."""
+        found, left, slot = np.full(hashes.shape[1], -1), np.arange(hashes.shape[1]), self._slot(hashes)
+        while left.size:
+            at = self.slots[slot]
+            same = (at >= 0) & (self.hashes[0, at] == hashes[0, left]) & (self.hashes[1, at] == hashes[1, left])
+            found[left[same]] = at[same]
+            on = (at >= 0) & ~same
+            left, slot = left[on], (slot[on] + 1) % self.slots.size
+        return found
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Store distinct words that are not held yet; ``ends`` tells where each one's ids end."""
+        first, self.size = self.size, self.size + len(ends)
+        if self.size > self.hashes.shape[1]:
+            # at least half of the slots stay free
+            self.bits = self.size.bit_length() + 1
+            self.slots, first = np.full(1 << self.bits, -1, np.int32), 0
+            held, self.hashes = self.hashes[:, : self.size - len(ends)], np.zeros((2, 1 << self.bits - 1), np.uint64)
+            hashes = np.hstack([held, hashes])
+        self.hashes[:, first : self.size] = hashes
+        left, slot = np.arange(first, self.size), self._slot(hashes)
+        while left.size:
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            on = self.slots[slot] != left
+            left, slot = left[on], (slot[on] + 1) % self.slots.size
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
 
 
 class Encoder:
-    """Encodes texts with a byte-level ``tokenizers`` file, piece by piece, remembering the ids
-    of pieces it has met."""
+    """Encodes texts with a byte-level ``tokenizers`` file, word by word, remembering the ids
+    of words it has met."""
 
     _loaded: dict[str, Encoder] = {}
 
@@ -121,13 +145,16 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
         self.store = WordStore()
         # a control character that no token but its own contains
         vocabulary = self.tokenizer.get_vocab()
         held = Counter(c for token in vocabulary for c in set(token) if "\u0100" <= c <= "\u0108")
         self.mark = next(chr(ord(c) - 256) for c in sorted(held) if held[c] == 1)
         self.mark_id = vocabulary[chr(ord(self.mark) + 256)]
+        # no added token lies inside a word in Latin letters
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.latin = all(re.search(f"[^\n {LETTERS}.,;:!?]", x.content) for x in added)
 
     @classmethod
     def load(cls, path: str) -> Encoder:
@@ -140,56 +167,73 @@ class Encoder:
         calls = (texts[i : i + CALL] for i in range(0, len(texts), CALL))
         return [np.array(x.ids, np.uint32) for c in calls for x in self.tokenizer.encode_batch_fast(c, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many to a call with a mark between them."""
-        cut = {w: (m[1], "\x7f" + m[2]) for w in words if w[-1:] in PUNCTUATION and (m := LATIN.fullmatch(w))}
-        new = list(set(words).difference(cut).union(*cut.values()) - self.known.keys())
-        alone = [w for w in new if self.mark in w]
-        self.known.update((w, x.tobytes()) for w, x in zip(alone, self._ids([_piece(w) for w in alone]), strict=True))
-        new = [w for w in new if self.mark not in w]
-        groups = [new[i : i + 500] for i in range(0, len(new), 500)]
-        for group, ids in zip(groups, self._ids([self.mark.join(map(_piece, g)) for g in groups]), strict=True):
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
-            raw, low = ids.tobytes(), 0
-            for word, high in zip(group, ends, strict=True):
-                self.known[word] = raw[4 * low : 4 * high]
-                low = high + 1
-        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in cut.items())
-
-    def forget(self) -> None:
-        """Put the words at hand into the store."""
-        self.store.add(self.known)
-        self.known = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _latin_ids(self, words: list[re.Match]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in Latin letters, one after the other, and where each one's end."""
+        ids, ends = [], []
+        signs = {s: [x.id for x in self.model.tokenize(*printed([s]))] for s in {m[i] for m in words for i in (1, 3)} if s}
+        for word, letters in zip(words, printed([m[2] for m in words]), strict=True):
+            if word[1]:
+                ids += signs[word[1]]
+            ids += [x.id for x in self.model.tokenize(letters)]
+            if word[3]:
+                ids += signs[word[3]]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, many to a call with a mark between them."""
+        # after a mark, the tokenizer would not see that a text begins with 's or 'll
+        found = [self._ids([w])[0] if self.mark in w or w[0] == "'" else None for w in words]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        groups = [rest[i : i + 500] for i in range(0, len(rest), 500)]
+        for group, ids in zip(groups, self._ids([self.mark.join(words[i] for i in g) for g in groups]), strict=True):
+            ends = np.flatnonzero(ids == self.mark_id)
+            for i, low, high in zip(group, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=True):
+                found[i] = ids[low:high]
+        return np.concatenate(found), np.cumsum([len(x) for x in found])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Store the ids of new words, each with the white space before it."""
+        matches = [LATIN.fullmatch(w) if self.latin else None for w in words]
+        latin = np.array([m is not None for m in matches])
+        if latin.any():
+            self.store.add(hashes[:, latin], *self._latin_ids([m for m in matches if m]))
+        if not latin.all():
+            self.store.add(hashes[:, ~latin], *self._other_ids([w for w, m in zip(words, matches, strict=True) if not m]))
+
+    def encode(self, texts: list[str] | pa.Array) -> list[np.ndarray]:
         """The token ids of each text, the same as when encoded whole."""
-        if len(self.known) > MEMO:
-            self.forget()
-        odd = pc.match_substring_regex(pa.array(texts, pa.large_string()), ODD).to_pylist()
-        whole = [i for i, x in enumerate(odd) if x]
-        found = dict(zip(whole, self._ids([texts[i] for i in whole]), strict=True))
-        rest = [i for i in range(len(texts)) if i not in found]
+        texts = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        odd = pc.match_substring_regex(texts, ODD)
+        whole, rest = (np.flatnonzero(x.to_numpy(zero_copy_only=False)).tolist() for x in (odd, pc.invert(odd)))
+        found = dict(zip(whole, self._ids(texts.filter(odd).to_pylist()), strict=True))
         if rest:
-            marked = pa.array(["\x7f" + texts[i].replace("\n", " \n") for i in rest], pa.large_string())
-            lists = pc.split_pattern(marked, " ")
-            words = lists.flatten().dictionary_encode()
-            names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            parts = list(map(self.known.get, names))
-            missing = [i for i, ids in enumerate(parts) if ids is None]
-            if missing:
-                new = [names[i] for i in missing]
-                stored = self.store.find(new)
-                self.known.update(stored)
-                self._learn([w for w in new if w not in stored])
-                for i in missing:
-                    parts[i] = self.known[names[i]]
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-            symbols = words.indices.to_numpy()
-            ids = decode(symbols, (np.frombuffer(b"".join(parts), np.uint32), np.cumsum(lengths) - lengths, lengths))
-            ends = np.cumsum(lengths[symbols])[lists.offsets.to_numpy()[1:] - 1]
-            found.update(zip(rest, np.split(ids, ends[:-1]), strict=True))
+            found.update(zip(rest, self._by_word(texts.take(pa.array(rest))), strict=True))
         return [found[i] for i in range(len(texts))]
 
+    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        cut = (data == ord(" ")) | (data == ord("\n"))
+        cut[offsets[:-1]] = True
+        starts = np.flatnonzero(cut)
+        if self.store.size > KEPT:
+            self.store.clear()
+        hashes = self.store.hash(data, starts)
+        words = self.store.find(hashes)
+        while (missing := np.flatnonzero(words < 0)).size:
+            new = missing[np.unique(hashes[0, missing], return_index=True)[1]]
+            ends = np.append(starts, data.size)[new + 1]
+            names = [data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends.tolist(), strict=True)]
+            self._learn(hashes[:, new], names)
+            words[missing] = self.store.find(hashes[:, missing])
+        low, high = self.store.starts[words], self.store.starts[words + 1]
+        ends = np.cumsum(high - low)
+        ids = self.store.ids[np.arange(ends[-1]) + np.repeat(high - ends, high - low)]
+        return np.split(ids, ends[np.searchsorted(starts, offsets[1:-1]) - 1])
+
 
 def compress(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair in rounds: (symbols, last, pairs).
@@ -245,14 +289,6 @@ def expansions(base: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return ids, np.cumsum(lengths) - lengths, lengths
 
 
-def decode(symbols: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """The token ids of a stretch of symbols."""
-    ids, starts, lengths = table
-    size = lengths[symbols]
-    ahead = np.cumsum(size) - size
-    return ids[np.arange(size.sum()) + np.repeat(starts[symbols] - ahead, size)]
-
-
 def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Write the ids of ``docs`` (``doc_id``, ``text``) to the new folder ``path``.
 
@@ -295,7 +331,6 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
                         held, names, size, block = [], [], 0, block + 1
         if held:
             yield packed()
-        encoder.forget()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(blocks, SCHEMA).write.parquet(path)
