@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 BLOCK = 1 << 20
 # Texts whose words are looked up together, and texts in a call of the tokenizer: what it returns
 # takes some hundred bytes a token.
-TEXTS, CALL = 1000, 16
+TEXTS, CALL = 250, 16
 ROUNDS, PAIRS, LEAST = 4, 1024, 16
 # Bits of the hash that pairs are counted by.
 HASH = 16
@@ -51,6 +51,10 @@ SCHEMA = (
     "shard int, block int, base int, pairs array<int>, lengths array<int>, width int, symbols binary, "
     "doc_ids array<long>, ends array<int>, n_tokens long"
 )
+ARROW = pa.schema({
+    "shard": pa.int32(), "block": pa.int32(), "base": pa.int32(), "pairs": pa.list_(pa.int32()), "lengths": pa.list_(pa.int32()),
+    "width": pa.int32(), "symbols": pa.binary(), "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int32()), "n_tokens": pa.int64(),
+})
 
 # Texts are cut before a space or line break that a visible character follows: there a token
 # always begins. Texts with other white space, or where one white space follows another, are
@@ -297,13 +301,13 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
     are kept, in the order of their texts.
     """
 
-    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.load(tokenizer)
         base = encoder.tokenizer.get_vocab_size()
         end, shard, block = np.array([END], np.uint32), TaskContext.get().partitionId(), 0
         held, names, size = [], [], 0
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             last = np.zeros(size, bool)
             last[np.cumsum([len(x) for x in held]) - 1] = True
             symbols, last, pairs = compress(np.concatenate(held), last, base)
@@ -314,17 +318,16 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
                 "symbols": symbols.astype(f"<u{width}").tobytes(), "doc_ids": names,
                 "ends": (np.flatnonzero(last) + 1).astype(np.int32), "n_tokens": size,
             }
-            return pd.DataFrame({k: [v] for k, v in row.items()})
+            return pa.RecordBatch.from_pydict({k: [v] for k, v in row.items()}, ARROW)
 
-        for frame in frames:
-            texts, keys = frame["text"].fillna("").tolist(), frame["doc_id"].tolist()
-            # Arrow keeps what earlier frames and jobs took, unless asked
-            del frame
+        for batch in batches:
+            # Arrow keeps what earlier batches and jobs took, unless asked
             pa.default_memory_pool().release_unused()
-            for at in range(0, len(texts), TEXTS):
-                for key, ids in zip(keys[at : at + TEXTS], encoder.encode(texts[at : at + TEXTS]), strict=True):
+            for at in range(0, batch.num_rows, TEXTS):
+                keys, texts = batch.slice(at, TEXTS).columns
+                for key, ids in zip(keys.to_pylist(), encoder.encode(texts.fill_null("")), strict=True):
                     held.append(np.concatenate([ids, end]))
-                    names.append(None if pd.isna(key) else int(key))
+                    names.append(key)
                     size += len(ids) + 1
                     if size >= BLOCK:
                         yield packed()
@@ -333,7 +336,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
             yield packed()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(blocks, SCHEMA).write.parquet(path)
+    ordered.mapInArrow(blocks, SCHEMA).write.parquet(path)
 
 
 def expand(symbols: np.ndarray, base: int, pairs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
