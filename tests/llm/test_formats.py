@@ -54,6 +54,13 @@ def test_token_shards_match_the_library(spark, tmp_path):
     assert read_token_shards(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_ids_stay_in_the_task_that_sums_them(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    write_token_shards(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "ids"))
+    plan = read_token_shards(spark, str(tmp_path / "ids"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "ids_crc32#" in plan and " ids#" not in plan
+
+
 def test_elias_fano_finds_members():
     rng = np.random.default_rng(0)
     for universe, n in ((1 << 63, 3000), (1000, 700), (5, 5), (1 << 40, 1), (1 << 20, 0)):

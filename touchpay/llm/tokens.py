@@ -24,8 +24,9 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -361,6 +362,14 @@ def read_token_ids(spark: SparkSession, path: str, doc_ids: Collection[int] | No
     ``n_tokens`` (with the end id) and ``ids``, little-endian unsigned 32-bit integers. Blocks
     without a chosen document are passed over, and in the others only the chosen are decoded.
     """
+    return _decoded(spark, path, "ids", "binary", bytes, doc_ids)
+
+
+def _decoded(
+    spark: SparkSession, path: str, name: str, kind: str, make: Callable[[memoryview], object], doc_ids: Collection[int] | None = None
+) -> DataFrame:
+    """What ``read_token_ids`` describes, with the column ``name`` of type ``kind`` in place of
+    ``ids``: what ``make`` returns for the ids, which then stay in the task that decodes them."""
     chosen = None if doc_ids is None else set(doc_ids)
 
     def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -376,16 +385,16 @@ def read_token_ids(spark: SparkSession, path: str, doc_ids: Collection[int] | No
                     pick = np.array([x in chosen for x in names.to_numpy(object, na_value=None)])
                     names, size, at = names[pick], size[pick], at[pick]
                     symbols = np.concatenate([symbols[:0], *(symbols[a:b] for a, b in zip(low[pick], high[pick], strict=True))])
-                raw, ends = expand(symbols, row.base, pairs, lengths).astype("<u4").tobytes(), np.cumsum(size) * 4
+                raw, ends = memoryview(expand(symbols, row.base, pairs, lengths).astype("<u4").tobytes()), np.cumsum(size) * 4
                 yield pd.DataFrame({
                     "shard": row.shard, "block": row.block, "doc_id": names, "at": at, "n_tokens": size,
-                    "ids": [raw[b - 4 * n : b] for b, n in zip(ends.tolist(), size.tolist(), strict=True)],
+                    name: [make(raw[b - 4 * n : b]) for b, n in zip(ends.tolist(), size.tolist(), strict=True)],
                 })
 
     stored = spark.read.schema(SCHEMA).parquet(path)
     if chosen is not None:
         stored = stored.filter(F.arrays_overlap("doc_ids", F.lit(sorted(chosen)).cast("array<long>")))
-    return stored.mapInPandas(documents, "shard int, block int, doc_id long, at long, n_tokens long, ids binary")
+    return stored.mapInPandas(documents, f"shard int, block int, doc_id long, at long, n_tokens long, {name} {kind}")
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -397,6 +406,5 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     shards = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select("shard", F.coalesce(before, F.lit(0)).alias("ahead"))
     inner = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     places = stored.select("shard", "block", F.coalesce(inner, F.lit(0)).alias("inner")).join(shards, "shard")
-    found = read_token_ids(spark, path).select("shard", "block", "doc_id", "at", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    found = found.join(places, ["shard", "block"])
+    found = _decoded(spark, path, "ids_crc32", "long", zlib.crc32).join(places, ["shard", "block"])
     return found.select("doc_id", (F.col("ahead") + F.col("inner") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
